@@ -59,7 +59,10 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
-def assert_same(df, con, sql: str, ordered: bool = False):
+def assert_same(df, con, sql: str, ordered: bool = False, drop: str | None = None):
+    if drop:
+        df = df.drop(drop)
+        sql = f"SELECT * EXCLUDE ({drop}) FROM ({sql})"
     cols, expected = duck_rows(con, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = spark_rows(df)
