@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
 from quarry.operators import quality as q
+from quarry.plans import calendar
 from quarry.plans import orders as plan
 from quarry.plans.order_json import line_items_from_json, orders_from_json
 from quarry.session import job_folder
 from quarry.sources.order_files import RAW_FIELDS, data_lines, parse_order_lines, split_fields
 from quarry.sources.products import load_products as parse_products
-from quarry.sources.storage import temp_view
+from quarry.sources.storage import temp_view, write_by_date
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.warehouse import OrderWarehouse
 from quarry.streaming.orders import run_order_stream
@@ -263,3 +264,14 @@ def diff_stream_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     b = orders_from_json(_order_json(spark, data_dir)).drop("ingested_at")
     return q.diff_tables(a, b.select(*a.columns), "stream_only", "batch_only") \
             .select("side", *cols)
+
+
+def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension over the span of order submission days (batch and
+    streamed), written once under year / yyyymm / date folders."""
+    days = calendar.date_dimension_between(
+        calendar.date_range_of(_all_orders(spark, data_dir), F.col("submitted_at")))
+    root = job_folder(spark, "order_calendar", data_dir)
+    write_by_date(days.withColumnRenamed("date", "day_date"), "day_date", f"{root}/calendar")
+    return spark.read.parquet(f"{root}/calendar").select(
+        "date_id", F.col("day_date").alias("date"), "year", "month", "day")

@@ -76,11 +76,15 @@ def export_single_csv(df: DataFrame, path: str) -> None:
 
 
 def write_by_date(df: DataFrame, date_col: str, path: str) -> None:
-    """Parquet under year / yyyymm / date folders, every row once, in one write."""
-    (df.withColumn("year", F.date_format(date_col, "yyyy"))
-       .withColumn("yyyymm", F.date_format(date_col, "yyyyMM"))
-       .withColumn("date", F.date_format(date_col, "yyyy-MM-dd"))
-       .write.mode("overwrite").partitionBy("year", "yyyymm", "date").parquet(path))
+    """Parquet under year=/yyyymm=/date= folders, every row once, in one write.
+
+    The folder keys are added as ``_year``, ``_yyyymm`` and ``_date`` so they
+    never replace a column of ``df``.
+    """
+    (df.withColumn("_year", F.date_format(date_col, "yyyy"))
+       .withColumn("_yyyymm", F.date_format(date_col, "yyyyMM"))
+       .withColumn("_date", F.date_format(date_col, "yyyy-MM-dd"))
+       .write.mode("overwrite").partitionBy("_year", "_yyyymm", "_date").parquet(path))
 
 
 def use_database(spark: SparkSession, name: str, location: str | None = None,
