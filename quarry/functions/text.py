@@ -40,19 +40,24 @@ def split_delimited(line: Column, sep: str) -> Column:
 
 
 def split_quoted(line: Column, sep: str = ",", quote: str = '"') -> Column:
-    """Split one CSV line into its fields, honouring quotes.
+    """Split one CSV line into its raw field texts, honouring quotes.
 
-    A field wholly enclosed in ``quote`` may contain the separator; a doubled
-    quote inside it stands for one quote. Runs in the JVM as one regular
-    expression, so it stays inside whole-stage code generation.
+    A field wholly enclosed in ``quote`` may contain the separator; the
+    quotes stay on the field (see ``unquote``). One regular expression in the
+    JVM, no lambda, so the projection keeps whole-stage code generation.
     """
     s, q = _regex_escape(sep), _regex_escape(quote)
     pattern = f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith(quote) & f.endswith(quote) & (F.length(f) >= 2),
-        F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit(quote + quote), F.lit(quote)),
-    ).otherwise(f))
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+
+
+def unquote(field: Column, quote: str = '"') -> Column:
+    """Strip the enclosing quotes of a quoted CSV field; a doubled quote
+    inside stands for one quote. Unquoted fields are returned as they are."""
+    return F.when(
+        field.startswith(quote) & field.endswith(quote) & (F.length(field) >= 2),
+        F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(quote + quote), F.lit(quote)),
+    ).otherwise(field)
 
 
 def hyphens_to_spaces(c: Column) -> Column:
