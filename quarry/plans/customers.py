@@ -3,11 +3,12 @@ clusters across spelling variants."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_text
 from quarry.operators.graph import connected_components
+from quarry.operators.relational import number_within_groups
 
 KEYS = ("name", "address")
 
@@ -19,12 +20,13 @@ def duplicate_groups(records: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def flag_duplicates(records: DataFrame, keys=KEYS, order_by: str = "record_id") -> DataFrame:
-    """Number records within each key group; all but the first are duplicates."""
-    w = Window.partitionBy(*keys).orderBy(order_by)
-    return records.select(
-        "record_id",
-        F.row_number().over(w).cast("int").alias("row_in_group"),
-    ).withColumn("is_duplicate", F.col("row_in_group") > 1)
+    """Number records within each key group by ``order_by``; all but the
+    first are duplicates. Numbering is spread over range partitions, so one
+    very large group does not land in a single task."""
+    numbered = number_within_groups(records, list(keys), order_by)
+    return numbered.select(
+        F.col(order_by).alias("record_id"), "row_in_group",
+        (F.col("row_in_group") > 1).alias("is_duplicate"))
 
 
 def assign_master_id(records: DataFrame, keys=KEYS, id_col: str = "record_id") -> DataFrame:

@@ -86,3 +86,20 @@ def test_master_id_with_null_keys(spark):
     df = spark.createDataFrame(rows, "record_id long, name string, address string")
     got = {r.record_id: r.master_id for r in plan.assign_master_id(df).collect()}
     assert got == {1: 1, 3: 1, 2: 2, 5: 2, 4: 4}
+
+
+def test_numbering_spreads_a_hot_group(spark):
+    # One made-up group holds most rows, plus NULL keys and small groups.
+    from quarry.operators.relational import number_within_groups
+    rows = [(i, "hot", "x") for i in range(1, 3001)] + \
+           [(5000 + i, None, None) for i in range(5)] + [(9000 + i, f"n{i % 7}", "y") for i in range(50)]
+    df = spark.createDataFrame(rows, "record_id long, name string, address string")
+    got = {r.record_id: r.row_in_group for r in number_within_groups(df, ["name", "address"], "record_id", partitions=6).collect()}
+    want = {}
+    groups = {}
+    for rid, n, a in sorted(rows):
+        groups.setdefault((n, a), []).append(rid)
+    for ids in groups.values():
+        for i, rid in enumerate(sorted(ids)):
+            want[rid] = i + 1
+    assert got == want
