@@ -59,6 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever a job's stored layout changes, so a new layout never
+# resumes from checkpoints written for an older one.
+LAYOUT_VERSION = 2
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job over one input folder.
 
@@ -66,4 +71,4 @@ def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     resume from their checkpoints and batch tables are replaced in place.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/quarry/{tag}/{job}"
+    return f"{checkpoint_root(spark)}/quarry/v{LAYOUT_VERSION}/{tag}/{job}"

@@ -1,7 +1,8 @@
 """Active-users job: event files -> bronze -> silver -> gold, three named
 streams chained through storage, each with its own checkpoint.
 
-Bronze and silver are append sinks (exactly once through the sink log). Gold
+Bronze and silver are append sinks (exactly once through the sink log),
+partitioned by event date so readers prune by day. Gold
 is a stateful aggregate without a watermark — an event updates its week
 however late it arrives — rewritten in full after every micro-batch.
 """
@@ -12,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.games import GAME_EVENT_SCHEMA, bronze_events, silver_events, weekly_active_users
+from quarry.plans.games import (GAME_EVENT_SCHEMA, SILVER_COLUMNS, bronze_events, silver_events,
+                                weekly_active_users)
 from quarry.sources.storage import overwrite_dataset, register_external
 from quarry.streaming.runner import drain, start_append, start_batches, stream_table
 
@@ -36,12 +38,13 @@ class ActiveUsersJob:
     def start_bronze(self, events_path: str):
         src = stream_table(self.spark, events_path, schema=GAME_EVENT_SCHEMA)
         return start_append(bronze_events(src), self.path("bronze"), self.checkpoint("bronze"),
-                            "bronze_game_events", trigger=self.trigger)
+                            "bronze_game_events", trigger=self.trigger, partition_by=["eventDate"])
 
     def start_silver(self, lookup: DataFrame):
         src = self.spark.readStream.schema(BRONZE_SCHEMA).parquet(self.path("bronze"))
         return start_append(silver_events(src, lookup), self.path("silver"),
-                            self.checkpoint("silver"), "silver_game_events", trigger=self.trigger)
+                            self.checkpoint("silver"), "silver_game_events", trigger=self.trigger,
+                            partition_by=["eventDate"])
 
     def start_gold(self):
         src = self.spark.readStream.schema(SILVER_SCHEMA).parquet(self.path("silver"))
@@ -62,10 +65,10 @@ class ActiveUsersJob:
             register_external(self.spark, gold_table, self.path("gold"))
 
     def bronze(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("bronze"))
+        return self.spark.read.parquet(self.path("bronze")).select("eventName", "eventParams", "eventDate")
 
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("silver"))
+        return self.spark.read.parquet(self.path("silver")).select(*SILVER_COLUMNS)
 
     def gold(self) -> DataFrame:
         return self.spark.read.parquet(self.path("gold"))

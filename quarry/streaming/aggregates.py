@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.plans.taxi import vendor_averages
 from quarry.plans.viewers import WATCHED, watched
 from quarry.sources.storage import overwrite_dataset
-from quarry.streaming.runner import drain, start_batches, stream_table
+from quarry.streaming.runner import drain, start_batches, stream_table, use_rocksdb_state
 
 
 def _rewrite_to(path: str):
@@ -31,6 +31,7 @@ def run_daily_viewers(spark: SparkSession, events_path: str, out: str, checkpoin
                       event: str = WATCHED, trigger: str | None = None) -> None:
     """Distinct viewers per day: streaming de-duplication of (date, viewer)
     pairs, then a count per day; replayed rows never count twice."""
+    use_rocksdb_state(spark)
     events = stream_table(spark, events_path)
     pairs = watched(events, event).select("date", "distinct_id").dropDuplicates(["date", "distinct_id"])
     daily = pairs.groupBy("date").agg(F.count("distinct_id").alias("viewers"))

@@ -40,6 +40,19 @@ def stream_json(spark: SparkSession, path: str, schema, max_files: int = 1) -> D
             .json(path))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (de-duplication keys, aggregates) in
+    RocksDB on local disk with checkpointed changes, instead of on the JVM
+    heap. Applies to queries started afterwards that have no state yet."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) in (None, "",
+                                     "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
