@@ -50,7 +50,19 @@ class DailyViewerStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.version = 0
+        self.version = self._latest_version()
+
+    def _latest_version(self) -> int:
+        """Highest daily-result version already stored (0 for none)."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily")
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return 0
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        done = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily/{n}/_SUCCESS"))]
+        return max(done, default=0)
 
     @property
     def pairs_path(self):

@@ -28,6 +28,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "record
     checkpoint_root(nodes.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
     labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label"))
+    previous = None
     for i in range(max_rounds):
         key_min = (e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
         pulled = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
@@ -39,6 +40,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "record
         else:
             new = new.persist()
         changed = new.where("_chg").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         labels = new.drop("_chg")
         if changed == 0:
             break

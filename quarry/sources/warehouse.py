@@ -53,6 +53,13 @@ class OrderWarehouse:
     def batch(self, table: str) -> DataFrame:
         return self.read(table).where(F.col("load_id") == BATCH_LOAD).drop("load_id")
 
+    def star(self) -> DataFrame:
+        """The star of the stored tables: the business questions read it
+        from columnar tables, so each question scans only the columns it
+        needs instead of re-parsing the landed files."""
+        return plan.order_star(self.table("line_items"), self.table("orders"),
+                               self.table("products"), self.table("sales_reps"))
+
     # -- batch load ------------------------------------------------------
     def ingest_raw(self, lines: DataFrame, at) -> None:
         """Land each file kind with its own layout: the first kind overwrites

@@ -64,3 +64,16 @@ def test_approximate_counts_within_three_percent(spark):
         approx = {r.date: r.viewers for r in viewers.approx_daily_viewers(spark, d).collect()}
         assert exact.keys() == approx.keys()
         assert all(abs(approx[k] - v) <= 0.03 * v for k, v in exact.items())
+
+
+def test_store_resumes_from_latest_version(spark, scratch_dir):
+    d = data_dir("odd")
+    events = spark.read.parquet(f"{d}/viewer_events.parquet")
+    store = DailyViewerStore(spark, f"{scratch_dir}/store")
+    store.start(events.where(F.col("source_file").startswith("viewer_base")))
+    inc = events.where(F.col("source_file").startswith("viewer_incremental"))
+    store.update(inc)
+    reopened = DailyViewerStore(spark, f"{scratch_dir}/store")
+    assert reopened.version == store.version == 2
+    again = {r.date: r.viewers for r in reopened.update(inc).collect()}
+    assert again == {r.date: r.viewers for r in vplan.daily_viewers(events).collect()}

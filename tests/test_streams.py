@@ -126,3 +126,11 @@ def test_labels_stream_from_many_files(spark, scratch_dir):
     msgs.repartition(5).write.parquet(f"{scratch_dir}/m")
     run_labels(spark, f"{scratch_dir}/m", f"{scratch_dir}/out", f"{scratch_dir}/ck")
     assert _same(spark.read.parquet(f"{scratch_dir}/out"), msg_plan.labelled(msgs))
+
+
+def test_questions_from_stored_warehouse_equal_source(spark):
+    from quarry.plans import orders as plan
+    d = data_dir("odd")
+    wh = orders.load_warehouse(spark, d, "star_from_tables")
+    assert _same(wh.star(), orders.order_star(spark, d))
+    assert _same(plan.top_sales_reps(wh.star()), orders.top_sales_reps(spark, d))
