@@ -79,3 +79,16 @@ def test_profiles(spark):
         spark.read.parquet(f"{d}/taxi_trips.parquet").where("total_amount = 0").count()
     assert profiles.fn_string(spark, d).where("line_length <> 409").count() >= 0
     assert profiles.fn_nested(spark, d).count() > 0
+
+
+def test_trailing_count_across_bucket_edges(spark):
+    # Seconds around an hour boundary, with a NULL key; brute force is the check.
+    base = dt.datetime(2021, 1, 1, 0, 59, 0)
+    rows = [(k, base + dt.timedelta(seconds=s)) for k, s in
+            [(1, 0), (1, 30), (1, 59), (1, 60), (1, 61), (1, 118), (1, 119), (1, 200), (None, 10), (None, 65), (2, 70)]]
+    df = spark.createDataFrame(rows, "k int, t timestamp").groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"))
+    got = {(x.k, x.t): x._sum for x in r.trailing_count(df, "k", "t", "n", 60).collect()}
+    want = {}
+    for k, t in rows:
+        want[(k, t)] = sum(1 for k2, t2 in rows if k2 == k and t - dt.timedelta(seconds=59) <= t2 <= t)
+    assert got == want
