@@ -40,15 +40,16 @@ def split_delimited(line: Column, sep: str) -> Column:
 
 
 def split_quoted(line: Column, sep: str = ",", quote: str = '"') -> Column:
-    """Split one CSV line into its raw field texts, honouring quotes.
+    """Split one CSV line into its fields, honouring quotes.
 
-    A field wholly enclosed in ``quote`` may contain the separator; the
-    quotes stay on the field (see ``unquote``). One regular expression in the
-    JVM, no lambda, so the projection keeps whole-stage code generation.
+    A field wholly enclosed in ``quote`` may contain the separator; a doubled
+    quote inside it stands for one quote. One regular expression finds the
+    fields and each is unquoted, all in the JVM.
     """
     s, q = _regex_escape(sep), _regex_escape(quote)
     pattern = f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
-    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+    return F.transform(raw, lambda f: unquote(f, quote))
 
 
 def unquote(field: Column, quote: str = '"') -> Column:

@@ -14,7 +14,7 @@ from quarry.plans import calendar
 from quarry.plans import orders as plan
 from quarry.plans.order_json import line_items_from_json, orders_from_json
 from quarry.session import job_folder
-from quarry.sources.order_files import RAW_FIELDS, data_lines, parse_order_lines, split_fields
+from quarry.sources.order_files import RAW_FIELDS, parse_order_lines, split_fields
 from quarry.sources.products import load_products as parse_products
 from quarry.sources.storage import temp_view, write_by_date
 from quarry.sources.tables import read_table, table_path

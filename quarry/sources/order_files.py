@@ -6,8 +6,13 @@ Three file kinds share one 19-field line-item layout:
 * ``*.csv`` of 2018 — tab-separated with a header line;
 * other ``*.csv`` — comma-separated with a header line, double-quote quoting.
 
-All kinds go through one projection over the line table, so the parse is a
-narrow map with no shuffle, and each file kind is chosen per row.
+All kinds go through one projection over the line table, so the table is
+scanned once and the parse is a narrow map with no shuffle; each file kind is
+chosen per row. The field array is built in a projection of its own (the
+quoted split evaluates a lambda per field), which keeps the generated code of
+the cleaning and of the aggregations that follow small: fusing all nineteen
+per-kind field expressions into one aggregate exceeds the JVM's 64 KB method
+limit and makes Spark fall back after a failed compile.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import null_if_token, split_delimited, split_quoted, strip_spaces, unquote
+from quarry.functions.text import null_if_token, split_delimited, split_quoted, strip_spaces
 
 # Published layout of the fixed-width files: field name -> (1-based start, width).
 FIXED_WIDTH_LAYOUT = {
@@ -55,10 +60,10 @@ def file_kind(file_name: Column, tab_years=TAB_SEPARATED_YEARS) -> Column:
 
 
 def split_line(line: Column, kind: Column) -> Column:
-    """A delimited line's raw field texts as an array (comma fields still
-    carry their quotes; see ``field_text``); NULL for fixed-width lines, whose
-    fields are cut directly from the line."""
-    return (F.when(kind == "tab", split_delimited(line, "\t"))
+    """The line's 19 raw field texts as an array, per its file kind."""
+    fixed = F.array(*[F.substring(line, s, w) for s, w in FIXED_WIDTH_LAYOUT.values()])
+    return (F.when(kind == "fixed", fixed)
+             .when(kind == "tab", split_delimited(line, "\t"))
              .when(kind == "comma", split_quoted(line, ",")))
 
 
@@ -70,24 +75,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
                         ~((F.col("_kind") != "fixed") & (F.col("line_no") == 1))))
 
 
-def field_text(line: Column, fields: Column, kind: Column, i: int) -> Column:
-    """Field ``i`` (0-based): cut by the fixed-width layout, or taken from
-    the split line and unquoted for comma files; NULL when a delimited line
-    has fewer fields, '' past the end of a short fixed-width line."""
-    start, width = list(FIXED_WIDTH_LAYOUT.values())[i]
-    f = F.get(fields, i)
-    return (F.when(kind == "fixed", F.substring(line, start, width))
-             .when(kind == "comma", unquote(f))
-             .otherwise(f))
-
-
 def split_fields(lines: DataFrame) -> DataFrame:
     """Data lines split into the 19 named raw fields, untrimmed, plus file name."""
     arr = split_line(F.col("line"), F.col("_kind"))
     return (data_lines(lines)
-            .select(F.col("file_name"), F.col("_kind"), F.col("line"), arr.alias("_f"))
-            .select(*[field_text(F.col("line"), F.col("_f"), F.col("_kind"), i).alias(n)
-                      for i, n in enumerate(RAW_FIELDS)],
+            .select(F.col("file_name"), arr.alias("_f"))
+            .select(*[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(RAW_FIELDS)],
                     F.col("file_name")))
 
 
