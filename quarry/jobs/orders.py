@@ -275,3 +275,12 @@ def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     write_by_date(days.withColumnRenamed("date", "day_date"), "day_date", f"{root}/calendar")
     return spark.read.parquet(f"{root}/calendar").select(
         "date_id", F.col("day_date").alias("date"), "year", "month", "day")
+
+
+def rep_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.rep_conflicts(_raw(spark, data_dir))
+
+
+def order_stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.plans.order_json import stream_arrivals
+    return stream_arrivals(_order_json(spark, data_dir))

@@ -72,3 +72,7 @@ def vendor_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_vendor_averages(spark, table_path(data_dir, "taxi_trips"), f"{root}/result",
                         f"{root}/_checkpoints/vendor_averages")
     return spark.read.parquet(f"{root}/result")
+
+
+def trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.trip_anomalies(_trips(spark, data_dir))

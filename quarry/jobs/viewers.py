@@ -114,3 +114,7 @@ def daily_viewers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_daily_viewers(spark, table_path(data_dir, "viewer_events"), f"{root}/result",
                       f"{root}/_checkpoints/daily_viewers")
     return spark.read.parquet(f"{root}/result")
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.viewer_retention(_events(spark, data_dir), 7)

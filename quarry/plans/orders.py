@@ -176,3 +176,25 @@ def orders_per_state(orders: DataFrame) -> DataFrame:
 
 def raw_field_names() -> list[str]:
     return list(RAW_FIELDS)
+
+
+def rep_conflicts(raw: DataFrame) -> DataFrame:
+    """Per sales rep id: how consistently the landed files describe the rep.
+
+    One aggregation over the raw rows: lines and files, distinct SSN
+    spellings, whether both dashed and plain spellings occur, and how many
+    distinct cleaned rep records the id yields (more than one means the
+    sales_reps dimension holds several rows for it).
+    """
+    ssn = F.col("sales_rep_ssn")
+    record = F.struct(
+        F.regexp_replace(ssn, "-", "").try_cast("bigint"), "sales_rep_first_name",
+        "sales_rep_last_name", "sales_rep_address", "sales_rep_city", "sales_rep_state",
+        F.col("sales_rep_zip").try_cast("int"))
+    return raw.groupBy("sales_rep_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("ingest_file_name").alias("files"),
+        F.count_distinct(ssn).alias("ssn_spellings"),
+        F.coalesce(F.bool_or(ssn.contains("-")) & F.bool_or(~ssn.contains("-")),
+                   F.lit(False)).alias("dashed_and_plain"),
+        F.count_distinct(record).alias("rep_records"))

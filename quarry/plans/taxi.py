@@ -119,3 +119,19 @@ def zone_hourly_demand(trips: DataFrame) -> DataFrame:
                  F.sum("passenger_count").cast("bigint").alias("passengers"),
                  F.sum("total_amount").alias("takings"),
                  F.avg("trip_distance").alias("avg_distance")))
+
+
+def trip_anomalies(trips: DataFrame, period_start: str = "2021-01-01",
+                   period_end: str = "2021-02-01") -> DataFrame:
+    """Per vendor (NULL its own group) and pickup date: trips, and how many
+    drop off before pickup, carry a negative or a zero total, carry no
+    passengers, or were picked up outside [period_start, period_end)."""
+    t = F.col("tpep_pickup_datetime")
+    outside = (t < F.lit(period_start).cast("timestamp")) | (t >= F.lit(period_end).cast("timestamp"))
+    return (trips.groupBy("VendorID", F.to_date(t).alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("tpep_dropoff_datetime") < t).alias("dropoff_before_pickup"),
+                 F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+                 F.count_if(F.col("total_amount") == 0).alias("zero_total"),
+                 F.count_if(F.col("passenger_count") == 0).alias("no_passengers"),
+                 F.count_if(outside).alias("outside_period")))

@@ -108,3 +108,17 @@ def add_daily_counts(daily: DataFrame, added: DataFrame) -> DataFrame:
     return (daily.join(a, "date", "full")
                  .select("date", (F.coalesce("viewers", F.lit(0)) + F.coalesce("_add", F.lit(0)))
                          .cast("bigint").alias("viewers")))
+
+
+def viewer_retention(events: DataFrame, days: int = 7, event: str = WATCHED) -> DataFrame:
+    """Per watch date: distinct viewers, and how many of them watch again on
+    a later date within ``days`` days. Each viewer's next active date comes
+    from a window over that viewer's distinct dates (bounded by the calendar)."""
+    pairs = viewer_days(events, event).where(F.col("distinct_id").isNotNull())
+    w = Window.partitionBy("distinct_id").orderBy("date")
+    nxt = F.lead("date").over(w)
+    return (pairs.withColumn("_next", nxt)
+                 .groupBy("date")
+                 .agg(F.count(F.lit(1)).alias("viewers"),
+                      F.count_if(F.datediff("_next", "date") <= days).alias("returning"))
+                 .withColumn("retention", (F.col("returning") / F.col("viewers")).cast("double")))
