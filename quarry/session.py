@@ -70,5 +70,6 @@ def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     Re-running the same job over the same input reuses the folder, so streams
     resume from their checkpoints and batch tables are replaced in place.
     """
+    prepare(spark)
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/quarry/v{LAYOUT_VERSION}/{tag}/{job}"

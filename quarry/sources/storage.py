@@ -88,13 +88,19 @@ def write_by_date(df: DataFrame, date_col: str, path: str) -> None:
 
 
 def use_database(spark: SparkSession, name: str, location: str | None = None,
-                 reset: bool = False) -> None:
-    """Create (optionally drop first) and select a namespace."""
+                 reset: bool = False, select: bool = False) -> None:
+    """Create (optionally drop first) a namespace; select it only when asked,
+    so a job does not change the caller's current database."""
     if reset:
         spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{loc}")
-    spark.sql(f"USE `{name}`")
+    if select:
+        spark.sql(f"USE `{name}`")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.session import prepare
+
 
 def stream_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
                  max_files: int | None = None) -> DataFrame:
@@ -15,6 +17,7 @@ def stream_table(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     The schema is declared up front (taken from a batch read of the same
     path when not given), as file streams require.
     """
+    prepare(spark)
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)

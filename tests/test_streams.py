@@ -134,3 +134,10 @@ def test_questions_from_stored_warehouse_equal_source(spark):
     wh = orders.load_warehouse(spark, d, "star_from_tables")
     assert _same(wh.star(), orders.order_star(spark, d))
     assert _same(plan.top_sales_reps(wh.star()), orders.top_sales_reps(spark, d))
+
+
+def test_jobs_leave_the_current_database_alone(spark):
+    before = spark.catalog.currentDatabase()
+    orders.describe_warehouse(spark, data_dir("sf0.001"))
+    games.weekly_active_users(spark, data_dir("sf0.001"))
+    assert spark.catalog.currentDatabase() == before
