@@ -1,15 +1,18 @@
-WITH f AS (
-    SELECT file_name,
-           TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS arrival_date,
-           COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid,
-           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract_string(body, '$.orderId') END AS order_id,
-           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-                THEN CAST(timezone('UTC', TRY_CAST(json_extract_string(body, '$.submittedAt') AS TIMESTAMPTZ)) AS DATE) END AS submitted
+WITH base AS (
+    SELECT file_name, body,
+           TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS arrival_date
     FROM order_json
+), docs AS (
+    SELECT file_name,
+           json_extract_string(body, '$.orderId') AS order_id,
+           CAST(timezone('UTC', TRY_CAST(json_extract_string(body, '$.submittedAt') AS TIMESTAMPTZ)) AS DATE) AS submitted
+    FROM base
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
 ), r AS (
-    SELECT *, CASE WHEN valid AND order_id IS NOT NULL
-                   THEN ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY file_name) > 1 END AS copy
-    FROM f
+    SELECT b.arrival_date, d.file_name IS NOT NULL AS valid, d.submitted,
+           CASE WHEN d.order_id IS NOT NULL
+                THEN ROW_NUMBER() OVER (PARTITION BY d.order_id ORDER BY d.file_name) > 1 END AS copy
+    FROM base b LEFT JOIN docs d ON b.file_name = d.file_name
 )
 SELECT arrival_date,
        COUNT(*) AS files,

@@ -75,16 +75,20 @@ def export_single_csv(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").csv(path, header=False)
 
 
-def write_by_date(df: DataFrame, date_col: str, path: str) -> None:
+def write_by_date(df: DataFrame, date_col: str, path: str, partitions: int | None = None) -> None:
     """Parquet under year=/yyyymm=/date= folders, every row once, in one write.
 
     The folder keys are added as ``_year``, ``_yyyymm`` and ``_date`` so they
-    never replace a column of ``df``.
+    never replace a column of ``df``. Rows are range-partitioned on the date
+    and a row hash first, so each task writes a few neighbouring dates (few
+    files per folder) and a date holding many rows is split across tasks.
     """
-    (df.withColumn("_year", F.date_format(date_col, "yyyy"))
-       .withColumn("_yyyymm", F.date_format(date_col, "yyyyMM"))
-       .withColumn("_date", F.date_format(date_col, "yyyy-MM-dd"))
-       .write.mode("overwrite").partitionBy("_year", "_yyyymm", "_date").parquet(path))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (df.withColumn("_year", F.date_format(date_col, "yyyy"))
+               .withColumn("_yyyymm", F.date_format(date_col, "yyyyMM"))
+               .withColumn("_date", F.date_format(date_col, "yyyy-MM-dd")))
+    (keyed.repartitionByRange(n, F.col("_date"), F.xxhash64(*df.columns))
+          .write.mode("overwrite").partitionBy("_year", "_yyyymm", "_date").parquet(path))
 
 
 def use_database(spark: SparkSession, name: str, location: str | None = None,
