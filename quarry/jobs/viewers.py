@@ -43,52 +43,58 @@ def watch_activity_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
 class DailyViewerStore:
     """Stored state of the incremental daily-viewer job.
 
-    ``pairs`` holds the distinct (date, viewer) pairs seen so far and only
-    ever grows by appends; each update writes a new ``daily`` version, so no
-    write replaces a folder its own plan reads.
+    ``pairs/v=K`` holds the distinct (date, viewer) pairs that update K added;
+    ``daily/vK`` the daily result over all pairs up to K. Version K is
+    committed once ``daily/vK`` is complete. An update reads only committed
+    pairs, writes its new pairs as version K+1 and then the daily result
+    K+1, so an update that dies half way is simply redone: nothing it wrote
+    is counted until its daily result is complete, and no write replaces a
+    folder its own plan reads.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.version = self._latest_version()
 
-    def _latest_version(self) -> int:
-        """Highest daily-result version already stored (0 for none)."""
+    def _fs(self):
         jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily")
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(
+            self.spark._jsc.hadoopConfiguration())
+
+    def _latest_version(self) -> int:
+        """Highest committed version (0 for none)."""
+        jvm, fs = self._fs()
+        daily = jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily")
+        if not fs.exists(daily):
             return 0
-        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        names = [st.getPath().getName() for st in fs.listStatus(daily)]
         done = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily/{n}/_SUCCESS"))]
         return max(done, default=0)
 
-    @property
-    def pairs_path(self):
-        return f"{self.root}/pairs"
-
     def daily_path(self, version=None):
         return f"{self.root}/daily/v{self.version if version is None else version:06d}"
 
-    def start(self, base: DataFrame) -> None:
-        pairs = plan.viewer_days(base)
-        overwrite_dataset(pairs, self.pairs_path)
-        self.version = 1
-        overwrite_dataset(plan.count_viewer_days(self.spark.read.parquet(self.pairs_path)),
-                          self.daily_path())
+    def _pairs(self, upto: int) -> DataFrame:
+        return (self.spark.read.parquet(f"{self.root}/pairs")
+                .where(F.col("v") <= upto).select("date", "distinct_id"))
+
+    def _commit(self, pairs: DataFrame) -> None:
+        nxt = self.version + 1
+        overwrite_dataset(pairs, f"{self.root}/pairs/v={nxt}")
+        overwrite_dataset(plan.count_viewer_days(self._pairs(nxt)), self.daily_path(nxt))
+        self.version = nxt
+
+    def start(self, base: DataFrame) -> DataFrame:
+        """Begin a new history from a base load (versions restart at 1)."""
+        self.version = 0
+        self._commit(plan.viewer_days(base))
+        return self.daily()
 
     def update(self, increment: DataFrame) -> DataFrame:
         """Fold an increment in; pairs already stored are not counted again."""
-        state = self.spark.read.parquet(self.pairs_path)
-        new_pairs = plan.merge_viewer_days(state, plan.viewer_days(increment))
-        staged = f"{self.root}/staged/v{self.version + 1:06d}"
-        overwrite_dataset(new_pairs, staged)
-        added = plan.count_viewer_days(self.spark.read.parquet(staged))
-        daily = plan.add_daily_counts(self.spark.read.parquet(self.daily_path()), added)
-        overwrite_dataset(daily, self.daily_path(self.version + 1))
-        self.spark.read.parquet(staged).write.mode("append").parquet(self.pairs_path)
-        self.version += 1
+        new_pairs = plan.merge_viewer_days(self._pairs(self.version), plan.viewer_days(increment))
+        self._commit(new_pairs)
         return self.daily()
 
     def daily(self) -> DataFrame:

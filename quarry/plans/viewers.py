@@ -102,14 +102,6 @@ def count_viewer_days(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("date").agg(F.count("distinct_id").alias("viewers"))
 
 
-def add_daily_counts(daily: DataFrame, added: DataFrame) -> DataFrame:
-    """Old daily result plus counts of new, previously unseen pairs."""
-    a = added.withColumnRenamed("viewers", "_add")
-    return (daily.join(a, "date", "full")
-                 .select("date", (F.coalesce("viewers", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-                         .cast("bigint").alias("viewers")))
-
-
 def viewer_retention(events: DataFrame, days: int = 7, event: str = WATCHED) -> DataFrame:
     """Per watch date: distinct viewers, and how many of them watch again on
     a later date within ``days`` days. Each viewer's next active date comes

@@ -77,3 +77,17 @@ def test_store_resumes_from_latest_version(spark, scratch_dir):
     assert reopened.version == store.version == 2
     again = {r.date: r.viewers for r in reopened.update(inc).collect()}
     assert again == {r.date: r.viewers for r in vplan.daily_viewers(events).collect()}
+
+
+def test_half_done_update_is_redone_exactly(spark, scratch_dir):
+    d = data_dir("odd")
+    events = spark.read.parquet(f"{d}/viewer_events.parquet")
+    store = DailyViewerStore(spark, f"{scratch_dir}/store")
+    store.start(events.where(F.col("source_file").startswith("viewer_base")))
+    inc = events.where(F.col("source_file").startswith("viewer_incremental"))
+    # An update that died after writing its pairs but before its daily result.
+    vplan.viewer_days(inc).write.parquet(f"{scratch_dir}/store/pairs/v=2")
+    reopened = DailyViewerStore(spark, f"{scratch_dir}/store")
+    assert reopened.version == 1
+    got = {r.date: r.viewers for r in reopened.update(inc).collect()}
+    assert got == {r.date: r.viewers for r in vplan.daily_viewers(events).collect()}
