@@ -46,4 +46,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "record
         labels = new.drop("_chg")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
