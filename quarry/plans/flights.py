@@ -37,40 +37,53 @@ def travellers(bookings: DataFrame) -> DataFrame:
                     "_e.pax_type", "_e.dob", "_e.frequent_flyer_no")
 
 
-def _segments_raw(bookings: DataFrame) -> DataFrame:
+def segment_records(bookings: DataFrame) -> DataFrame:
+    """One row per segment: its flat fields plus the nested lists as JSON text.
+
+    This is the one parse of the booking JSON; the child tables read it.
+    """
     valid = bookings.where(is_json_array(F.col("bookjson")))
-    return _explode(valid, ["booking_id"],
-                    F.from_json(F.col("bookjson"), f"array<struct<{SEGMENT_FIELDS}>>"), "seg_pos")
+    seg = _explode(valid, ["booking_id"],
+                   F.from_json(F.col("bookjson"), f"array<struct<{SEGMENT_FIELDS}>>"), "seg_pos")
+    return seg.select("booking_id", "seg_pos", "_e.*")
+
+
+def _segment_records(source: DataFrame) -> DataFrame:
+    """Accept bookings or already extracted segment records."""
+    return source if "seg_pos" in source.columns else segment_records(source)
 
 
 def segments(bookings: DataFrame) -> DataFrame:
-    return _segments_raw(bookings).select(
-        "booking_id", "seg_pos", "_e.flight_no", "_e.origin", "_e.destination",
-        "_e.dep_date", "_e.cabin")
+    return _segment_records(bookings).select(
+        "booking_id", "seg_pos", "flight_no", "origin", "destination", "dep_date", "cabin")
 
 
-def _child(bookings: DataFrame, field: str, fields: str, pos: str) -> DataFrame:
-    seg = _segments_raw(bookings).select("booking_id", "seg_pos", F.col(f"_e.{field}").alias("_j"))
+def _child(source: DataFrame, field: str, fields: str, pos: str) -> DataFrame:
+    seg = _segment_records(source).select("booking_id", "seg_pos", F.col(field).alias("_j"))
     return _explode(seg, ["booking_id", "seg_pos"], parse_list(F.col("_j"), fields), pos)
 
 
 def baggage_options(bookings: DataFrame) -> DataFrame:
+    """One row per baggage option; takes bookings or segment records."""
     return _child(bookings, "ssrcode_baggage", BAGGAGE_FIELDS, "bag_pos").select(
         "booking_id", "seg_pos", "bag_pos", F.col("_e.code").alias("Code"),
         F.col("_e.fare").alias("Fare"), F.col("_e.originalfare").alias("OriginalFare"))
 
 
 def meal_options(bookings: DataFrame) -> DataFrame:
+    """One row per meal option; takes bookings or segment records."""
     return _child(bookings, "ssrcode_meal", MEAL_FIELDS, "meal_pos").select(
         "booking_id", "seg_pos", "meal_pos", "_e.code", "_e.desc", "_e.fare")
 
 
 def segment_fares(bookings: DataFrame) -> DataFrame:
+    """One row per fare record; takes bookings or segment records."""
     return _child(bookings, "fare", FARE_FIELDS, "fare_pos").select(
         "booking_id", "seg_pos", "fare_pos", "_e.currency", "_e.base", "_e.total")
 
 
 def fare_taxes(bookings: DataFrame) -> DataFrame:
+    """One row per tax record; takes bookings or segment records."""
     return _child(bookings, "fare_tax_1", TAX_FIELDS, "tax_pos").select(
         "booking_id", "seg_pos", "tax_pos", "_e.code", "_e.amount")
 
@@ -101,8 +114,8 @@ def route_demand(bookings: DataFrame) -> DataFrame:
                     F.coalesce(F.sum("_pax"), F.lit(0)).cast("bigint").alias("travellers")))
 
 
-CHILD_TABLES = {
-    "travellers": travellers,
+# Child tables built from the segment records, by table name.
+SEGMENT_CHILDREN = {
     "segments": segments,
     "baggage": baggage_options,
     "meals": meal_options,
