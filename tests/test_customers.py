@@ -103,3 +103,26 @@ def test_numbering_spreads_a_hot_group(spark):
         for i, rid in enumerate(sorted(ids)):
             want[rid] = i + 1
     assert got == want
+
+
+@pytest.mark.parametrize("limit", [1, 3])
+def test_large_group_path_matches(spark, limit):
+    d = data_dir("odd")
+    rows = pq.read_table(f"{d}/customer_records.parquet").to_pylist()
+    df = spark.read.parquet(f"{d}/customer_records.parquet")
+    got = {r.record_id: (r.cluster_id, r.cluster_size) for r in plan.customer_clusters(df, group_limit=limit).collect()}
+    assert got == brute_clusters(rows)
+
+
+def test_groups_cut_by_batch_boundaries(spark):
+    d = data_dir("odd")
+    rows = pq.read_table(f"{d}/customer_records.parquet").to_pylist()
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        df = spark.read.parquet(f"{d}/customer_records.parquet")
+        got = {r.record_id: (r.cluster_id, r.cluster_size) for r in plan.customer_clusters(df).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert got == brute_clusters(rows)
