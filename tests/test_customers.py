@@ -126,3 +126,11 @@ def test_groups_cut_by_batch_boundaries(spark):
     finally:
         spark.conf.set(key, old)
     assert got == brute_clusters(rows)
+
+
+def test_flags_large_group_path(spark):
+    d = data_dir("odd")
+    df = spark.read.parquet(f"{d}/customer_records.parquet")
+    a = {tuple(r) for r in plan.flag_duplicates(df).collect()}
+    b = {tuple(r) for r in plan.flag_duplicates(df, group_limit=1).collect()}
+    assert a == b
