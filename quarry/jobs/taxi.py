@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import taxi as plan
 from quarry.session import job_folder
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from quarry.streaming.aggregates import run_vendor_averages
 
 
@@ -70,7 +70,7 @@ def vendor_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor averages kept current by a stream over the trips table."""
     root = job_folder(spark, "vendor_averages_stream", data_dir)
     run_vendor_averages(spark, table_path(data_dir, "taxi_trips"), f"{root}/result",
-                        f"{root}/_checkpoints/vendor_averages")
+                        f"{root}/_checkpoints/vendor_averages", schema=INPUT_SCHEMAS["taxi_trips"])
     return spark.read.parquet(f"{root}/result")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.plans import viewers as plan
 from quarry.session import job_folder
 from quarry.sources.storage import export_single_csv, overwrite_dataset
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from quarry.streaming.aggregates import run_daily_viewers
 
 
@@ -118,7 +118,7 @@ def update_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_viewers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_folder(spark, "daily_viewers_stream", data_dir)
     run_daily_viewers(spark, table_path(data_dir, "viewer_events"), f"{root}/result",
-                      f"{root}/_checkpoints/daily_viewers")
+                      f"{root}/_checkpoints/daily_viewers", schema=INPUT_SCHEMAS["viewer_events"])
     return spark.read.parquet(f"{root}/result")
 
 

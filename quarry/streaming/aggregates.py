@@ -19,20 +19,20 @@ def _rewrite_to(path: str):
 
 
 def run_vendor_averages(spark: SparkSession, trips_path: str, out: str, checkpoint: str,
-                        trigger: str | None = None) -> None:
+                        trigger: str | None = None, schema=None) -> None:
     """Streaming averages per vendor; the state holds sums and counts per
     vendor, so a restart continues the same aggregates."""
-    trips = stream_table(spark, trips_path)
+    trips = stream_table(spark, trips_path, schema=schema)
     drain(start_batches(vendor_averages(trips), _rewrite_to(out), checkpoint,
                         "vendor_averages", trigger=trigger, output_mode="complete"))
 
 
 def run_daily_viewers(spark: SparkSession, events_path: str, out: str, checkpoint: str,
-                      event: str = WATCHED, trigger: str | None = None) -> None:
+                      event: str = WATCHED, trigger: str | None = None, schema=None) -> None:
     """Distinct viewers per day: streaming de-duplication of (date, viewer)
     pairs, then a count per day; replayed rows never count twice."""
     use_rocksdb_state(spark)
-    events = stream_table(spark, events_path)
+    events = stream_table(spark, events_path, schema=schema)
     pairs = watched(events, event).select("date", "distinct_id").dropDuplicates(["date", "distinct_id"])
     daily = pairs.groupBy("date").agg(F.count("distinct_id").alias("viewers"))
     drain(start_batches(daily, _rewrite_to(out), checkpoint, "daily_viewers",
