@@ -97,7 +97,7 @@ class OrderWarehouse:
 
     # -- catalog ---------------------------------------------------------
     def register(self) -> None:
-        use_database(self.spark, self.database)
+        use_database(self.spark, self.database, location=f"{self.root}/_catalog")
         for t in ("sales_reps", "orders", "line_items", "products", "product_line_items"):
             register_external(self.spark, f"{self.database}.{t}", self.path(t),
                               partitioned=t in ("orders", "line_items"))
