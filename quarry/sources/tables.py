@@ -51,3 +51,13 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet",
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     return reader.load(path)
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view by name (``spark.table``; SQL sees the same)."""
+    return spark.table(name)
+
+
+def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small literal table, e.g. a parameter list joined against data."""
+    return spark.createDataFrame(rows, schema)
