@@ -61,7 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever a job's stored layout changes, so a new layout never
 # resumes from checkpoints written for an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
