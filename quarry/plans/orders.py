@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.order_files import RAW_FIELDS
 
 REP_COLUMNS = ["sales_rep_id", "sales_rep_ssn", "sales_rep_first_name", "sales_rep_last_name",
                "sales_rep_address", "sales_rep_city", "sales_rep_state", "sales_rep_zip"]
@@ -174,10 +173,6 @@ def orders_per_state(orders: DataFrame) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col("shipping_address_state").asc_nulls_last()))
 
 
-def raw_field_names() -> list[str]:
-    return list(RAW_FIELDS)
-
-
 def rep_conflicts(raw: DataFrame) -> DataFrame:
     """Per sales rep id: how consistently the landed files describe the rep.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import orders as plan
-from quarry.sources.order_files import RAW_FIELDS, file_kind, parse_order_lines
+from quarry.sources.order_files import file_kind, parse_order_lines
 from quarry.sources.products import load_products
 from quarry.sources.storage import (append_checked, overwrite_dataset, register_external,
                                     use_database, write_partitions)
@@ -101,7 +101,3 @@ class OrderWarehouse:
         for t in ("sales_reps", "orders", "line_items", "products", "product_line_items"):
             register_external(self.spark, f"{self.database}.{t}", self.path(t),
                               partitioned=t in ("orders", "line_items"))
-
-
-def raw_schema_fields() -> list[str]:
-    return list(RAW_FIELDS) + ["ingest_file_name", "ingested_at"]

@@ -92,3 +92,18 @@ def test_trailing_count_across_bucket_edges(spark):
     for k, t in rows:
         want[(k, t)] = sum(1 for k2, t2 in rows if k2 == k and t - dt.timedelta(seconds=59) <= t2 <= t)
     assert got == want
+
+
+def test_small_aggregates(spark):
+    from quarry.operators.quality import check_count
+    df = spark.createDataFrame([("a", 1.0, "x"), ("a", 3.0, None), ("b", None, "x")], "k string, v double, u string")
+    g = r.global_stats(df, "v").first()
+    assert (g["avg"], g["min"], g["max"]) == (2.0, 1.0, 3.0)
+    exact = {x.k: x.distinct for x in r.distinct_count_by(df, ["k"], "u").collect()}
+    approx = {x.k: x.distinct for x in r.distinct_count_by(df, ["k"], "u", approx=True).collect()}
+    assert exact == approx == {"a": 1, "b": 1}
+    both = r.union_all(df, df)
+    assert both.count() == 6
+    c = check_count(df, 2, F.col("k") == "a").first()
+    assert (c.rows, c.ok) == (2, True)
+    assert check_count(df, 2).first().ok is False
