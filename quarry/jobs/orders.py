@@ -16,7 +16,7 @@ from quarry.plans.order_json import line_items_from_json, orders_from_json
 from quarry.session import job_folder
 from quarry.sources.order_files import RAW_FIELDS, parse_order_lines, split_fields
 from quarry.sources.products import load_products as parse_products
-from quarry.sources.storage import temp_view, write_by_date
+from quarry.sources.storage import overwrite_dataset, temp_view, write_by_date
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.warehouse import OrderWarehouse
 from quarry.streaming.orders import run_order_stream
@@ -72,25 +72,43 @@ def ingest_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(wh.path("raw")).select(*RAW_SCHEMA.fieldNames())
 
 
+def _land(spark: SparkSession, data_dir: str, table: str, df: DataFrame,
+          partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the warehouse table ``table`` (replacing it), register
+    it in the catalog and return the stored rows."""
+    wh = OrderWarehouse(spark, job_folder(spark, f"build_{table}", data_dir))
+    overwrite_dataset(df, wh.path(table), partition_by=partition_by)
+    wh.register_table(table, partitioned=bool(partition_by))
+    stored = spark.read.parquet(wh.path(table))
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+
+
 def build_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.build_sales_reps(_raw(spark, data_dir))
+    """The sales_reps table, stored and registered."""
+    return _land(spark, data_dir, "sales_reps", plan.build_sales_reps(_raw(spark, data_dir)))
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.build_orders(_raw(spark, data_dir))
+    """The orders table, stored with one folder per submission month."""
+    return _land(spark, data_dir, "orders", plan.build_orders(_raw(spark, data_dir)),
+                 partition_by=["submitted_yyyy_mm"])
 
 
 def build_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.build_line_items(_raw(spark, data_dir))
+    """The line_items table, stored and registered."""
+    return _land(spark, data_dir, "line_items", plan.build_line_items(_raw(spark, data_dir)))
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _products(spark, data_dir)
+    """The products table, stored and registered."""
+    return _land(spark, data_dir, "products", _products(spark, data_dir))
 
 
 def build_product_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.build_product_line_items(plan.build_line_items(_raw(spark, data_dir)),
-                                         _products(spark, data_dir))
+    """The product_line_items table, stored and registered."""
+    return _land(spark, data_dir, "product_line_items",
+                 plan.build_product_line_items(plan.build_line_items(_raw(spark, data_dir)),
+                                               _products(spark, data_dir)))
 
 
 def stream_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,11 @@ class OrderWarehouse:
 
     # -- catalog ---------------------------------------------------------
     def register(self) -> None:
-        use_database(self.spark, self.database, location=f"{self.root}/_catalog")
         for t in ("sales_reps", "orders", "line_items", "products", "product_line_items"):
-            register_external(self.spark, f"{self.database}.{t}", self.path(t),
-                              partitioned=t in ("orders", "line_items"))
+            self.register_table(t, partitioned=t in ("orders", "line_items"))
+
+    def register_table(self, table: str, partitioned: bool = False) -> None:
+        """Name a stored table in the catalog (``<database>.<table>``)."""
+        use_database(self.spark, self.database, location=f"{self.root}/_catalog")
+        register_external(self.spark, f"{self.database}.{table}", self.path(table),
+                          partitioned=partitioned)
