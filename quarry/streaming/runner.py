@@ -10,20 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.session import prepare
 
 
-def stream_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
-                 max_files: int | None = None) -> DataFrame:
-    """Follow a folder of files as a stream.
+def stream_table(spark: SparkSession, path: str | None, schema=None, fmt: str = "parquet",
+                 max_files: int | None = None, options: dict | None = None) -> DataFrame:
+    """Follow a folder of files (or any installed stream source) as a stream.
 
-    The schema is declared up front (taken from a batch read of the same
-    path when not given), as file streams require.
+    For file formats the schema is declared up front (taken from a batch read
+    of the same path when not given), as file streams require. Other sources
+    (a message bus, say) take their connection ``options`` and no path.
     """
     prepare(spark)
-    if schema is None:
+    file_source = fmt in ("parquet", "json", "csv", "text", "orc", "xml")
+    if schema is None and file_source:
         schema = spark.read.format(fmt).load(path).schema
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(_source_pattern(spark, path))
+    if path is None:
+        return reader.load()
+    return reader.load(_source_pattern(spark, path) if file_source else path)
 
 
 def _source_pattern(spark: SparkSession, path: str) -> str:
