@@ -3,6 +3,7 @@ rerun adds no row."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.jobs import games, messages, orders, taxi, viewers
@@ -141,3 +142,12 @@ def test_jobs_leave_the_current_database_alone(spark):
     orders.describe_warehouse(spark, data_dir("sf0.001"))
     games.weekly_active_users(spark, data_dir("sf0.001"))
     assert spark.catalog.currentDatabase() == before
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_gold_estimate_within_three_percent(spark, folder):
+    d = data_dir(folder)
+    exact = {r.week: r.WAU for r in games.weekly_active_users_exact(spark, d).collect()}
+    gold = {r.week: r.WAU for r in games.weekly_active_users(spark, d).collect()}
+    assert gold.keys() == exact.keys()
+    assert all(abs(gold[w] - n) <= 0.03 * n for w, n in exact.items())
