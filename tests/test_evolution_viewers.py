@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quarry.jobs import evolution, viewers
@@ -91,3 +93,16 @@ def test_half_done_update_is_redone_exactly(spark, scratch_dir):
     assert reopened.version == 1
     got = {r.date: r.viewers for r in reopened.update(inc).collect()}
     assert got == {r.date: r.viewers for r in vplan.daily_viewers(events).collect()}
+
+
+def test_daily_result_exported_as_one_headerless_csv(spark):
+    import glob
+    from quarry.session import job_folder
+    d = data_dir("odd")
+    daily = {r.date: r.viewers for r in viewers.update_daily_viewers(spark, d).collect()}
+    root = job_folder(spark, "update_daily_viewers", d).replace("file:", "")
+    parts = glob.glob(f"{root}/export/part-*.csv")
+    assert len(parts) == 1
+    with open(parts[0]) as fh:
+        lines = [ln.strip().split(",") for ln in fh if ln.strip()]
+    assert {(dt.date.fromisoformat(a), int(b)) for a, b in lines} == set(daily.items())
