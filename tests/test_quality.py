@@ -68,3 +68,20 @@ def test_schema_check_and_guarded_appends(spark, scratch_dir):
     assert spark.read.option("mergeSchema", "true").parquet(path).where("c is null").count() == 2
     with pytest.raises(SchemaMismatch):
         append_evolving(spark.createDataFrame([("w", "4")], "a string, b string"), path)
+
+
+def test_catalog_helpers(spark, scratch_dir):
+    from quarry.sources.storage import describe_tables, drop_table, register_external, use_database
+    from quarry.sources.tables import read_catalog_table
+    df = spark.createDataFrame([("x", 1)], "a string, b int")
+    df.write.partitionBy("b").parquet(f"{scratch_dir}/t")
+    before = spark.catalog.currentDatabase()
+    use_database(spark, "quarry_test_db", location=f"{scratch_dir}/db")
+    register_external(spark, "quarry_test_db.t", f"{scratch_dir}/t", partitioned=True)
+    assert spark.catalog.currentDatabase() == before
+    rows = {(r.table_name, r.column_name): (r.data_type, r.is_partition)
+            for r in describe_tables(spark, "quarry_test_db").collect()}
+    assert rows == {("t", "a"): ("string", False), ("t", "b"): ("int", True)}
+    assert read_catalog_table(spark, "quarry_test_db.t").count() == 1
+    drop_table(spark, "quarry_test_db.t")
+    assert describe_tables(spark, "quarry_test_db").count() == 0
