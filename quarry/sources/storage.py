@@ -140,6 +140,8 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """Every column of every table in ``database`` with its type."""
     rows = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
         for c in spark.catalog.listColumns(f"{database}.{t.name}"):
             rows.append((t.name, c.name, c.dataType, bool(c.isPartition)))
     return spark.createDataFrame(
