@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import stored_step as stored
 from quarry.sources.tables import read_table
 
 
@@ -18,16 +17,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write a step's rows to the cluster's shared checkpoint folder and read them back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs no more than its own tasks."""
-    path = f"{checkpoint_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL; needs the session, so call it on the driver."""
     from pyspark.sql.pandas.types import to_arrow_schema
