@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import stored_step
+
 
 def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "record_id",
                          key: str = "key", max_rounds: int = 100,
@@ -49,3 +51,28 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "record
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the ``(a, b)`` links; component is the
+    smallest node that can be reached.
+
+    Alternates two steps until the links stop changing: every node's larger neighbours
+    are linked to its smallest neighbour, then its smaller neighbours and itself are. The links
+    end as one star per component, after a number of rounds that grows with the
+    logarithm of the longest path."""
+    links = stored_step(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        links = stored_step(both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        lowest = links.groupBy("u").agg(F.min("v").alias("low"))
+        links = stored_step(links.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+                                 .unionByName(lowest.withColumnRenamed("low", "v")).distinct())
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
+            break
+        before = now
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                 .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))

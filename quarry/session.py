@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution (runtime
 # re-planning, partition coalescing and skew-join splitting) and a broadcast
@@ -59,6 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored_step(df: DataFrame) -> DataFrame:
+    """Write an intermediate table below the checkpoint folder and read it back.
+
+    Later steps start from files that every executor can read, so a lost
+    executor costs no more than its own tasks."""
+    path = f"{checkpoint_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Bumped whenever a job's stored layout changes, so a new layout never
 # resumes from checkpoints written for an older one.
 LAYOUT_VERSION = 3
