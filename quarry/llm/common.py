@@ -12,6 +12,10 @@ from quarry.session import stored_step as stored
 from quarry.sources.tables import read_table
 
 
+#: Size of the bitmaps that tell which documents a step has to look at.
+FILTER_BITS = 24
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, data_dir, "documents")
@@ -40,6 +44,26 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return df.mapInArrow(run, schema)
 
 
+def keyed(docs: DataFrame, rest: Column | None = None) -> DataFrame:
+    """doc_id and text, with the key (id, content) that tells texts apart even where ids repeat.
+    A null text is empty. ``rest`` is kept beside them."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(text).alias("content"), text.alias("text"),
+                       *([] if rest is None else [rest.alias("rest")]))
+
+
+def marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with ``maybe``: false only if (id, content) is not among the keys. A bitmap of
+    fixed size decides, so that the texts of all others need not be shuffled."""
+    bit = F.pmod(F.xxhash64("id", "content"), F.lit(1 << FILTER_BITS))
+    words = (keys.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")))
+    return (docs.withColumn("bit", bit).withColumn("word", F.floor(F.col("bit") / 64))
+                .join(F.broadcast(words), "word", "left")
+                .withColumn("maybe", F.coalesce(F.expr("shiftright(bits, cast(bit % 64 as int)) & 1L = 1L"), F.lit(False)))
+                .drop("bit", "word", "bits"))
+
+
 def held_out(divisor: int, remainder: int) -> Column:
     """True for documents kept out of training: crc32 of the id's digits, modulo divisor."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from quarry.llm import common, rolling
 
 LENGTH = 400
-FILTER_BITS = 24
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -68,24 +67,6 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return common.stored(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").drop("n"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """doc_id and text as bytes, with the key (id, content) that tells texts apart."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(text).alias("content"), text.alias("text"))
-
-
-def _marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with ``maybe``: false only if (id, content) is not among the keys. A bitmap of
-    fixed size decides, so that the texts of all others need not be shuffled."""
-    bit = F.pmod(F.xxhash64("id", "content"), F.lit(1 << FILTER_BITS))
-    words = (keys.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
-                 .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")))
-    return (docs.withColumn("bit", bit).withColumn("word", F.floor(F.col("bit") / 64))
-                .join(F.broadcast(words), "word", "left")
-                .withColumn("maybe", F.coalesce(F.expr("shiftright(bits, cast(bit % 64 as int)) & 1L = 1L"), F.lit(False)))
-                .drop("bit", "word", "bits"))
-
-
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, content, spans): per text the byte ranges, possibly overlapping, that are covered
     by strings of ``length`` bytes which also start somewhere else."""
@@ -133,7 +114,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 "string": string.view(np.int64), "start": start}
 
     # One text for each key: repeated rows have settled each other in full runs.
-    texts = _marked(docs, edges).where("maybe").select("id", "content", "text").join(edges, ["id", "content"])
+    texts = common.marked(docs, edges).where("maybe").select("id", "content", "text").join(edges, ["id", "content"])
     rest = common.map_batches(texts, strings, "id bigint, content bigint, string bigint, start int")
     rest = rest.join(_repeated(rest, "string"), "string")
     spans = (rows.where("whole").select("id", "content", "start", (F.col("start") + F.col("strings") - 1 + length).alias("end"))
@@ -147,9 +128,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_text: bool = True
 
     Texts are compared as UTF-8; a cut can fall inside a character, so what is kept is binary.
     A null text is empty. A repeated row is a document of its own, hence a repeat."""
-    keyed = _keyed(docs)
+    keyed = common.keyed(docs)
     spans = repeated_spans(keyed, length)
-    parted = _marked(keyed, spans)
+    parted = common.marked(keyed, spans)
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + (", kept binary" if keep_text else "")
 
     def cut(batch: pa.RecordBatch) -> dict:
