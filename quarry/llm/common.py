@@ -29,6 +29,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """mapInArrow with batches of some megabytes of text, whatever the length of a usual document."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df.mapInArrow(function, schema)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply a function from one Arrow batch to a dict of columns, batch by batch."""
     target = arrow_schema(schema)
@@ -41,7 +47,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
                     [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c).cast(f.type)
                      for c, f in ((columns[f.name], f) for f in target)], schema=target)
 
-    return df.mapInArrow(run, schema)
+    return map_arrow(df, run, schema)
 
 
 def keyed(docs: DataFrame, rest: Column | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
                                          names=["chunk", "counts"])
 
     schema = "chunk int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toArrow()
+    rows = common.map_arrow(common.map_arrow(docs.select("text"), count, schema).repartition("chunk"), add, schema).toArrow()
     out, total = np.zeros((BUCKETS // CHUNK, CHUNK), np.int64), 0
     for chunk, counts in zip(rows.column("chunk").to_pylist(), rows.column("counts")):
         values = np.frombuffer(counts.as_buffer(), np.int64)
@@ -202,7 +202,7 @@ def compare_edited(docs: DataFrame, band: np.ndarray) -> DataFrame:
                     pa.array(_text(mine)), pa.array(_text(changed)),
                     pa.array(likeness(mine, changed)), pa.array(likeness(mine, following))], schema=target)
 
-    return in_order(docs).mapInArrow(run, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
+    return common.map_arrow(in_order(docs), run, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
                                           "edited_fingerprint string, near_edited double, near_next double")
 
 

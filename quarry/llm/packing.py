@@ -57,7 +57,7 @@ def cut(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, keep_ids:
                         start = end
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
 
-    return common.stored(docs.select("doc_id", "text").mapInArrow(run, schema))
+    return common.stored(common.map_arrow(docs.select("doc_id", "text"), run, schema))
 
 
 def plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:

@@ -120,7 +120,7 @@ def score(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
             p = 1 / (1 + np.exp(-np.clip(logits + bias, -50, 50)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], names=[*names, "score"])
 
-    return docs.mapInArrow(run, schema)
+    return common.map_arrow(docs, run, schema)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, float]:
