@@ -58,13 +58,13 @@ def keyed(docs: DataFrame, rest: Column | None = None) -> DataFrame:
                        *([] if rest is None else [rest.alias("rest")]))
 
 
-def marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with ``maybe``: false only if (id, content) is not among the keys. A bitmap of
+def marked(rows: DataFrame, keys: DataFrame, on: tuple[str, ...] = ("id", "content")) -> DataFrame:
+    """The rows, with ``maybe``: false only if their key is not among the keys. A bitmap of
     fixed size decides, so that the texts of all others need not be shuffled."""
-    bit = F.pmod(F.xxhash64("id", "content"), F.lit(1 << FILTER_BITS))
+    bit = F.pmod(F.xxhash64(*on), F.lit(1 << FILTER_BITS))
     words = (keys.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
                  .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")))
-    return (docs.withColumn("bit", bit).withColumn("word", F.floor(F.col("bit") / 64))
+    return (rows.withColumn("bit", bit).withColumn("word", F.floor(F.col("bit") / 64))
                 .join(F.broadcast(words), "word", "left")
                 .withColumn("maybe", F.coalesce(F.expr("shiftright(bits, cast(bit % 64 as int)) & 1L = 1L"), F.lit(False)))
                 .drop("bit", "word", "bits"))
