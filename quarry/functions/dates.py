@@ -11,6 +11,12 @@ def parse_short_date(c: Column) -> Column:
     return F.try_to_date(c, "dd-MM-yy") if hasattr(F, "try_to_date") else F.to_date(c, "dd-MM-yy")
 
 
+def from_epoch(text: Column) -> Column:
+    """Epoch-seconds text as a timestamp; NULL unless a whole number that a timestamp can hold."""
+    seconds = text.try_cast("bigint")
+    return F.when(seconds.between(-9_223_372_036_854, 9_223_372_036_854), F.timestamp_seconds(seconds))
+
+
 def iso_week(ts: Column) -> Column:
     """ISO-8601 week number (1-53), without its year."""
     return F.weekofyear(ts)

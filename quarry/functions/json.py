@@ -18,17 +18,30 @@ def infer_json_schema(df: DataFrame, col: str) -> str:
     text = df.select(F.schema_of_variant_agg(F.try_parse_json(F.col(col))).alias("s")).first()["s"]
     if text is None:
         return "string"
-    text = text.replace("OBJECT<", "STRUCT<")
+    # A type follows a field's colon or opens an array; field names stay as they are.
+    text = re.sub(r"(?<=: )OBJECT<|(?<=ARRAY<)OBJECT<|^OBJECT<", "STRUCT<", text)
     text = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", text)
-    return text.replace("VOID", "STRING")
+    return re.sub(r"(?<=: )VOID\b|(?<=ARRAY<)VOID\b|^VOID$", "STRING", text)
 
 
 def is_json_array(c: Column) -> Column:
-    """True for a valid JSON array text."""
-    return F.json_array_length(c).isNotNull()
+    """True for a text that is one valid JSON array and nothing more."""
+    wrapped = F.concat(F.lit("["), c, F.lit("]"))
+    whole = F.schema_of_variant(F.try_parse_json(wrapped)).startswith("ARRAY<ARRAY<")
+    return F.coalesce(whole & (F.json_array_length(wrapped) == 1), F.lit(False))
+
+
+def is_json_object(c: Column) -> Column:
+    """True for a text that is one valid JSON object and nothing more.
+
+    Parsed as the only element of an array, since a lone object may be followed by other text
+    unnoticed. An object that repeats a key is not valid."""
+    wrapped = F.concat(F.lit("["), c, F.lit("]"))
+    whole = F.schema_of_variant(F.try_parse_json(wrapped)).startswith("ARRAY<OBJECT<")
+    return F.coalesce(whole & (F.json_array_length(wrapped) == 1), F.lit(False))
 
 
 def parse_list(c: Column, element_schema: str) -> Column:
     """Parse a JSON array of objects; a single object counts as a
     one-element array; invalid text gives NULL."""
-    return F.from_json(c, f"array<struct<{element_schema}>>")
+    return F.when(is_json_array(c) | is_json_object(c), F.from_json(c, f"array<struct<{element_schema}>>"))

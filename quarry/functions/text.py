@@ -47,7 +47,7 @@ def split_quoted(line: Column, sep: str = ",", quote: str = '"') -> Column:
     fields and each is unquoted, all in the JVM.
     """
     s, q = _regex_escape(sep), _regex_escape(quote)
-    pattern = f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
+    pattern = f"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*{q}|[^{s}]*)"
     raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
     return F.transform(raw, lambda f: unquote(f, quote))
 

@@ -1,14 +1,4 @@
-"""Connected components of a record-key graph, by iterated minimum labels.
-
-Records are linked through shared keys (a record may hold several keys).
-Each round gives every key the smallest label of its records and every record
-the smallest label of its keys; labels only fall, and the loop ends when no
-record changed. Every round is two grouped aggregations and two joins on the
-key, so a key shared by a huge number of records is pre-aggregated per task
-(and split by adaptive skew handling) instead of landing in one task.
-Lineage is cut every few rounds with a reliable checkpoint in the session's
-checkpoint folder, so a lost executor recomputes at most a few rounds.
-"""
+"""Connected components of a graph given as links between nodes."""
 
 from __future__ import annotations
 
@@ -18,41 +8,6 @@ from pyspark.sql import functions as F
 from quarry.session import stored_step
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "record_id",
-                         key: str = "key", max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id reachable.
-
-    ``edges`` holds ``(node, key)`` pairs; ``nodes`` every node (isolated
-    ones become their own component).
-    """
-    from quarry.session import checkpoint_root
-    checkpoint_root(nodes.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label"))
-    previous = None
-    for i in range(max_rounds):
-        key_min = (e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
-        pulled = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        new = (labels.join(pulled, "n", "left")
-                     .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                             (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("_chg")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist()
-        changed = new.where("_chg").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-
-
 def linked_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the ``(a, b)`` links; component is the
     smallest node that can be reached.

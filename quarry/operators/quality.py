@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from quarry.functions.dates import from_epoch
 from pyspark.sql.types import StructType
 
 
@@ -88,7 +90,7 @@ def not_null_rules(df: DataFrame, columns: list[str]) -> list[Rule]:
 
 def epoch_year(text: Column) -> Column:
     """UTC year of an epoch-seconds text; NULL unless a whole number."""
-    return F.year(F.timestamp_seconds(text.try_cast("bigint")))
+    return F.year(from_epoch(text))
 
 
 def lineage_violation(epoch_text: Column, file_name: Column) -> Column:

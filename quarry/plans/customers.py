@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_text
-from quarry.operators.graph import connected_components
+from quarry.operators.graph import linked_components
 from quarry.operators.relational import number_within_groups
+from quarry.session import stored_step
 
 KEYS = ("name", "address")
 
@@ -60,79 +61,27 @@ def assign_master_id(records: DataFrame, keys=KEYS, id_col: str = "record_id") -
     return records.join(masters, cond).select(records[id_col], "master_id")
 
 
-def _components_of_groups(pdf):
-    """Components of every name group in ``pdf`` at once, vectorised: labels
-    fall to the smallest record id sharing (name, address) or (name, email)
-    until nothing changes; rounds are bounded by the groups' link depth."""
-    import pandas as pd
-    label = pdf["record_id"].astype("int64")
-    keys = []
-    for col, non_empty in (("a", True), ("e", False)):
-        has = pdf[col].notna()
-        if non_empty:
-            has = has & (pdf[col] != "")
-        if has.any():
-            keys.append((has, [pdf.loc[has, "n"], pdf.loc[has, col]]))
-    while True:
-        nxt = label
-        for has, by in keys:
-            m = label[has].groupby(by).transform("min")
-            nxt = nxt.where(~has, pd.concat([nxt[has], m], axis=1).min(axis=1))
-        if (nxt == label).all():
-            break
-        label = nxt
-    return pd.DataFrame({"record_id": pdf["record_id"].astype("int64"), "component": label})
-
-
-def _components_by_partition(batches):
-    """Partitions arrive sorted by name; a name group cut by a batch boundary
-    is carried into the next batch, so every group is solved whole."""
-    import pandas as pd
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf["n"].iloc[-1]
-        tail = pdf["n"] == last
-        carry, done = pdf[tail], pdf[~tail]
-        if not done.empty:
-            yield _components_of_groups(done.reset_index(drop=True))
-    if carry is not None and not carry.empty:
-        yield _components_of_groups(carry.reset_index(drop=True))
-
-
-def customer_clusters(records: DataFrame, group_limit: int = 50000) -> DataFrame:
+
+def customer_clusters(records: DataFrame) -> DataFrame:
     """Link records with equal normalized name and (equal normalized address
     or equal case-folded email); clusters are the connected groups.
 
-    Links never cross names, so each name group is solved on its own. Groups
-    up to ``group_limit`` records are solved in one pass after a single
-    shuffle by name (each partition sorted by name and solved in vectorised
-    batches); larger groups go through distributed label propagation, so a
-    name shared by a huge number of records is never gathered into one task.
+    Every record of a key is linked to the key's first record, so a key has as
+    many links as records whatever its size.
     """
     norm = records.select(
         "record_id",
         normalize_text(F.col("name")).alias("n"),
         normalize_text(F.col("address")).alias("a"),
-        F.lower(F.col("email")).alias("e"))
-    named = norm.where(F.col("n").isNotNull() & (F.col("n") != ""))
-    unnamed = norm.where(F.col("n").isNull() | (F.col("n") == "")) \
-                  .select("record_id", F.col("record_id").alias("component"))
-    sizes = named.groupBy("n").agg(F.count(F.lit(1)).alias("_size"))
-    tagged = named.join(sizes, "n")
-    small = (tagged.where(F.col("_size") <= group_limit).select("n", "record_id", "a", "e")
-                   .repartition("n").sortWithinPartitions("n")
-                   .mapInPandas(_components_by_partition, "record_id long, component long"))
-    large = tagged.where(F.col("_size") > group_limit)
-    by_address = (large.where(F.col("a").isNotNull() & (F.col("a") != ""))
-                  .select("record_id", F.to_json(F.array(F.lit("a"), "n", "a")).alias("key")))
-    by_email = (large.where(F.col("e").isNotNull())
-                .select("record_id", F.to_json(F.array(F.lit("e"), "n", "e")).alias("key")))
-    spread = connected_components(by_address.unionByName(by_email), large.select("record_id"))
-    comp = unnamed.unionByName(small).unionByName(spread)
+        F.lower(F.col("email")).alias("e")).where(F.col("n") != "")
+    keys = stored_step(
+        norm.where(F.col("a") != "").select("record_id", F.to_json(F.array(F.lit("a"), "n", "a")).alias("key"))
+        .unionByName(norm.where(F.col("e").isNotNull())
+                     .select("record_id", F.to_json(F.array(F.lit("e"), "n", "e")).alias("key"))))
+    first = stored_step(keys.groupBy("key").agg(F.min("record_id").alias("b")))
+    joined = linked_components(keys.join(first, "key").select(F.col("record_id").alias("a"), "b"))
+    comp = records.select("record_id").join(joined.withColumnRenamed("node", "record_id"), "record_id", "left") \
+                  .withColumn("component", F.coalesce("component", "record_id"))
     counts = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comp.join(counts, "component")
                 .select("record_id", F.col("component").alias("cluster_id"), "cluster_size"))

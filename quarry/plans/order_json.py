@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.json import is_json_object
 from quarry.plans.orders import LINE_ITEM_COLUMNS, ORDER_TABLE_COLUMNS, month_key
 
 # Declared shape of an order document. Money and counts are read as their
@@ -23,7 +24,7 @@ ORDER_JSON_SCHEMA = (
 def parse_orders(files: DataFrame, body_col: str = "body", file_col: str = "file_name") -> DataFrame:
     """Parsed documents with their file name; bodies that are not a valid
     JSON object are left out."""
-    return (files.where(F.json_object_keys(F.col(body_col)).isNotNull())
+    return (files.where(is_json_object(F.col(body_col)))
                  .select(F.col(file_col).alias("ingest_file_name"),
                          F.from_json(F.col(body_col), ORDER_JSON_SCHEMA).alias("o")))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import from_epoch
+
 
 REP_COLUMNS = ["sales_rep_id", "sales_rep_ssn", "sales_rep_first_name", "sales_rep_last_name",
                "sales_rep_address", "sales_rep_city", "sales_rep_state", "sales_rep_zip"]
@@ -62,7 +64,7 @@ def build_sales_reps(raw: DataFrame) -> DataFrame:
 def build_orders(raw: DataFrame) -> DataFrame:
     """One row per distinct converted order record, with its month key."""
     cleaned = raw.select(
-        F.timestamp_seconds(F.col("submitted_at").try_cast("bigint")).alias("submitted_at"),
+        from_epoch(F.col("submitted_at")).alias("submitted_at"),
         "order_id", "customer_id", "sales_rep_id", "shipping_address_attention",
         "shipping_address_address", "shipping_address_city", "shipping_address_state",
         F.col("shipping_address_zip").try_cast("int").alias("shipping_address_zip"),

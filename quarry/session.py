@@ -82,5 +82,5 @@ def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     resume from their checkpoints and batch tables are replaced in place.
     """
     prepare(spark)
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/quarry/v{LAYOUT_VERSION}/{tag}/{job}"

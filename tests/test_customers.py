@@ -105,27 +105,14 @@ def test_numbering_spreads_a_hot_group(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("limit", [1, 3])
-def test_large_group_path_matches(spark, limit):
-    d = data_dir("odd")
-    rows = pq.read_table(f"{d}/customer_records.parquet").to_pylist()
-    df = spark.read.parquet(f"{d}/customer_records.parquet")
-    got = {r.record_id: (r.cluster_id, r.cluster_size) for r in plan.customer_clusters(df, group_limit=limit).collect()}
-    assert got == brute_clusters(rows)
-
-
-def test_groups_cut_by_batch_boundaries(spark):
-    d = data_dir("odd")
-    rows = pq.read_table(f"{d}/customer_records.parquet").to_pylist()
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "7")
-    try:
-        df = spark.read.parquet(f"{d}/customer_records.parquet")
-        got = {r.record_id: (r.cluster_id, r.cluster_size) for r in plan.customer_clusters(df).collect()}
-    finally:
-        spark.conf.set(key, old)
-    assert got == brute_clusters(rows)
+def test_long_chain_and_large_group_are_one_cluster_each(spark):
+    # Made-up customers: a chain linked by address and email in turn, and one key with a third of all rows.
+    chain = [(i, "ann", f"street {i // 2}", f"{(i + 1) // 2}@x") for i in range(150)]
+    group = [(1000 + i, "bob", "same street", None) for i in range(150)]
+    other = [(5000 + i, f"c{i}", None, None) for i in range(150)]
+    df = spark.createDataFrame(chain + group + other, "record_id long, name string, address string, email string")
+    got = {r.record_id: (r.cluster_id, r.cluster_size) for r in plan.customer_clusters(df).collect()}
+    assert got == {i: (0, 150) for i in range(150)} | {1000 + i: (1000, 150) for i in range(150)} | {5000 + i: (5000 + i, 1) for i in range(150)}
 
 
 def test_flags_large_group_path(spark):
