@@ -72,7 +72,7 @@ def stored_step(df: DataFrame) -> DataFrame:
 
 # Bumped whenever a job's stored layout changes, so a new layout never
 # resumes from checkpoints written for an older one.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -77,10 +77,10 @@ class OrderWarehouse:
     def build_dimensions(self, products_xml: DataFrame) -> None:
         raw = self.spark.read.parquet(self.path("raw"))
         overwrite_dataset(plan.build_sales_reps(raw), self.path("sales_reps"))
-        write_partitions(plan.build_orders(raw).withColumn("load_id", F.lit(BATCH_LOAD)),
-                         self.path("orders"), ["submitted_yyyy_mm", "load_id"])
-        write_partitions(plan.build_line_items(raw).withColumn("load_id", F.lit(BATCH_LOAD)),
-                         self.path("line_items"), ["load_id"])
+        # The batch load's whole folder is replaced, so months that it no longer has don't stay.
+        overwrite_dataset(plan.build_orders(raw), f"{self.path('orders')}/load_id={BATCH_LOAD}",
+                          partition_by=["submitted_yyyy_mm"])
+        overwrite_dataset(plan.build_line_items(raw), f"{self.path('line_items')}/load_id={BATCH_LOAD}")
         overwrite_dataset(load_products(products_xml), self.path("products"))
         products = self.spark.read.parquet(self.path("products"))
         overwrite_dataset(plan.build_product_line_items(self.batch("line_items"), products),
@@ -91,7 +91,7 @@ class OrderWarehouse:
                            stream: str, batch_id: int) -> None:
         load = F.lit(f"{stream}-{batch_id:010d}")
         write_partitions(orders.withColumn("load_id", load), self.path("orders"),
-                         ["submitted_yyyy_mm", "load_id"])
+                         ["load_id", "submitted_yyyy_mm"])
         write_partitions(line_items.withColumn("load_id", load), self.path("line_items"),
                          ["load_id"])
 

@@ -151,3 +151,17 @@ def test_gold_estimate_within_three_percent(spark, folder):
     gold = {r.week: r.WAU for r in games.weekly_active_users(spark, d).collect()}
     assert gold.keys() == exact.keys()
     assert all(abs(gold[w] - n) <= 0.03 * n for w, n in exact.items())
+
+
+def test_reload_with_fewer_files_replaces_the_batch_rows(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{d}/order_file_lines.parquet")
+    products = spark.read.parquet(f"{d}/product_xml.parquet")
+    wh = OrderWarehouse(spark, f"{scratch_dir}/reload")
+    wh.ingest_raw(lines, "2021-01-01")
+    wh.build_dimensions(products)
+    assert wh.table("orders").where("submitted_yyyy_mm NOT LIKE '2017%'").count()
+    wh.ingest_raw(lines.where("file_name LIKE '2017%'"), "2021-01-02")
+    wh.build_dimensions(products)
+    assert wh.table("orders").count()
+    assert not wh.table("orders").where("submitted_yyyy_mm NOT LIKE '2017%'").count()
