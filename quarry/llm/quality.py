@@ -72,7 +72,7 @@ def train(sample: DataFrame, dimensions: int = 8, epochs: int = 4, rate: float =
     texts = []
     for value in rows.column("features"):
         pair = np.frombuffer(value.as_buffer(), "<u4").reshape(2, -1)
-        texts.append((pair[0], (pair[1] / max(1, pair[1].sum())).astype(np.float32)))
+        texts.append((pair[0], pair[1]))   # views, so that the sample is held once
     random = np.random.Generator(np.random.PCG64(seed))
     vectors = random.uniform(-1 / dimensions, 1 / dimensions, (BUCKETS, dimensions)).astype(np.float32)
     output = np.zeros((dimensions, 2), np.float32)
@@ -80,7 +80,8 @@ def train(sample: DataFrame, dimensions: int = 8, epochs: int = 4, rate: float =
     steps, step = epochs * len(texts), 0
     for _ in range(epochs):
         for i in random.permutation(len(texts)):
-            ids, share = texts[i]
+            ids, counts = texts[i]
+            share = (counts / max(1, counts.sum())).astype(np.float32)
             now = rate * (1 - step / steps)
             step += 1
             mean = share @ vectors[ids]
