@@ -3,12 +3,15 @@ business questions, the stream into the stored tables, and quality checks."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
+from quarry.functions.dates import from_epoch
 from quarry.operators import quality as q
 from quarry.plans import calendar
 from quarry.plans import orders as plan
@@ -16,7 +19,7 @@ from quarry.plans.order_json import line_items_from_json, orders_from_json
 from quarry.session import job_folder
 from quarry.sources.order_files import RAW_FIELDS, parse_order_lines, split_fields
 from quarry.sources.products import load_products as parse_products
-from quarry.sources.storage import overwrite_dataset, temp_view, write_by_date
+from quarry.sources.storage import save_table, temp_view, use_database, write_by_date
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.warehouse import OrderWarehouse
 from quarry.streaming.orders import run_order_stream
@@ -74,13 +77,15 @@ def ingest_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, data_dir: str, table: str, df: DataFrame,
           partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` as the warehouse table ``table`` (replacing it), register
-    it in the catalog and return the stored rows."""
-    wh = OrderWarehouse(spark, job_folder(spark, f"build_{table}", data_dir))
-    overwrite_dataset(df, wh.path(table), partition_by=partition_by)
-    wh.register_table(table, partitioned=bool(partition_by))
-    stored = spark.read.parquet(wh.path(table))
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+    """Store ``df`` as a managed catalog table (replacing it) and return the
+    stored rows. Each input folder has a database of its own."""
+    root = job_folder(spark, "order_tables", data_dir)
+    database = f"order_tables_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    if not spark.catalog.databaseExists(database):
+        # A new folder: a catalog that forgets its tables must not meet the files of an earlier session.
+        use_database(spark, database, location=f"{root}/{uuid.uuid4().hex}")
+    save_table(df, f"{database}.{table}", partition_by=partition_by)
+    return spark.table(f"{database}.{table}").select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
 
 
 def build_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +182,9 @@ def check_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    at = _now()
-    return q.check_freshness(_raw(spark, data_dir, at=at), at.date().isoformat())
+    """Rows of the stored raw table that were not loaded on the day of the load."""
+    day = _now().date().isoformat()
+    return q.check_freshness(ingest_order_batches(spark, data_dir), day)
 
 
 def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,8 +293,9 @@ def diff_stream_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension over the span of order submission days (batch and
     streamed), written once under year / yyyymm / date folders."""
-    days = calendar.date_dimension_between(
-        calendar.date_range_of(_all_orders(spark, data_dir), F.col("submitted_at")))
+    submitted = _raw(spark, data_dir).select(from_epoch(F.col("submitted_at")).alias("submitted_at")).unionByName(
+        orders_from_json(_order_json(spark, data_dir)).select("submitted_at"))
+    days = calendar.date_dimension_between(calendar.date_range_of(submitted, F.col("submitted_at")))
     root = job_folder(spark, "order_calendar", data_dir)
     write_by_date(days.withColumnRenamed("date", "day_date"), "day_date", f"{root}/calendar")
     return spark.read.parquet(f"{root}/calendar").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,57 +46,66 @@ class DailyViewerStore:
     """Stored state of the incremental daily-viewer job.
 
     ``pairs/v=K`` holds the distinct (date, viewer) pairs that update K added;
-    ``daily/vK`` the daily result over all pairs up to K. Version K is
-    committed once ``daily/vK`` is complete. An update reads only committed
-    pairs, writes its new pairs as version K+1 and then the daily result
-    K+1, so an update that dies half way is simply redone: nothing it wrote
-    is counted until its daily result is complete, and no write replaces a
-    folder its own plan reads.
+    ``daily/vK-F`` the daily result over the pairs of versions F to K, where F
+    began the current history. Version K is committed once its daily result is
+    complete. An update reads only committed pairs, writes its new pairs as
+    version K+1 and then the daily result K+1, so an update that dies half way
+    is simply redone: nothing it wrote is counted until its daily result is
+    complete, and no write replaces a folder its own plan reads. A new history
+    takes the next version too, so it hides the old one once it is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.version = self._latest_version()
+        self.version, self.first = self._latest_version()
 
     def _fs(self):
         jvm = self.spark._jvm
         return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(
             self.spark._jsc.hadoopConfiguration())
 
-    def _latest_version(self) -> int:
-        """Highest committed version (0 for none)."""
+    def _latest_version(self) -> tuple[int, int]:
+        """Highest committed version and the one that began its history (0, 0 for none)."""
         jvm, fs = self._fs()
         daily = jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily")
         if not fs.exists(daily):
-            return 0
+            return 0, 0
         names = [st.getPath().getName() for st in fs.listStatus(daily)]
-        done = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily/{n}/_SUCCESS"))]
-        return max(done, default=0)
+        done = [tuple(map(int, m.groups())) for m in map(re.compile(r"v(\d+)-(\d+)").fullmatch, names)
+                if m and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/daily/{m[0]}/_SUCCESS"))]
+        return max(done, default=(0, 0))
 
-    def daily_path(self, version=None):
-        return f"{self.root}/daily/v{self.version if version is None else version:06d}"
+    def daily_path(self) -> str:
+        return self._daily_path(self.version, self.first)
 
-    def _pairs(self, upto: int) -> DataFrame:
-        return (self.spark.read.parquet(f"{self.root}/pairs")
-                .where(F.col("v") <= upto).select("date", "distinct_id"))
+    def _daily_path(self, version: int, first: int) -> str:
+        return f"{self.root}/daily/v{version:06d}-{first:06d}"
 
-    def _commit(self, pairs: DataFrame) -> None:
+    def _commit(self, pairs: DataFrame, first: int) -> None:
+        """Store new pairs and the daily result with them. The pairs are all new to
+        their history, so their counts add to those of the version before."""
         nxt = self.version + 1
-        overwrite_dataset(pairs, f"{self.root}/pairs/v={nxt}")
-        overwrite_dataset(plan.count_viewer_days(self._pairs(nxt)), self.daily_path(nxt))
-        self.version = nxt
+        path = f"{self.root}/pairs/v={nxt}"
+        overwrite_dataset(pairs, path)
+        daily = plan.count_viewer_days(self.spark.read.schema(pairs.schema).parquet(path))
+        if first < nxt:
+            daily = self.daily().unionByName(daily).groupBy("date").agg(F.sum("viewers").alias("viewers"))
+        overwrite_dataset(daily, self._daily_path(nxt, first))
+        self.version, self.first = nxt, first
 
     def start(self, base: DataFrame) -> DataFrame:
-        """Begin a new history from a base load (versions restart at 1)."""
-        self.version = 0
-        self._commit(plan.viewer_days(base))
+        """Begin a new history from a base load."""
+        self._commit(plan.viewer_days(base), self.version + 1)
         return self.daily()
 
     def update(self, increment: DataFrame) -> DataFrame:
-        """Fold an increment in; pairs already stored are not counted again."""
-        new_pairs = plan.merge_viewer_days(self._pairs(self.version), plan.viewer_days(increment))
-        self._commit(new_pairs)
+        """Fold an increment in; pairs already stored are not counted again. Only
+        stored pairs within the increment's span of dates are read."""
+        pairs = plan.viewer_days(increment)
+        low, high = pairs.agg(F.min("date"), F.max("date")).first()
+        stored = (self.spark.read.parquet(f"{self.root}/pairs").where(F.col("v").between(self.first, self.version))
+                            .where(F.col("date").between(F.lit(low), F.lit(high)) | F.col("date").isNull()))
+        self._commit(plan.merge_viewer_days(stored, pairs), self.first)
         return self.daily()
 
     def daily(self) -> DataFrame:

@@ -3,7 +3,7 @@ clusters across spelling variants."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_text
@@ -20,29 +20,11 @@ def duplicate_groups(records: DataFrame, keys=KEYS) -> DataFrame:
             .where(F.col("records") > 1))
 
 
-def flag_duplicates(records: DataFrame, keys=KEYS, order_by: str = "record_id",
-                    group_limit: int = 100000) -> DataFrame:
+def flag_duplicates(records: DataFrame, keys=KEYS, order_by: str = "record_id") -> DataFrame:
     """Number records within each key group by ``order_by``; all but the
-    first are duplicates.
-
-    Groups up to ``group_limit`` records are numbered by a window per group;
-    larger groups are numbered across range partitions, so one very large
-    group is never sorted in a single task.
-    """
-    keys = list(keys)
-    sizes = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")) \
-                   .select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], "_size")
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_g{i}"))
-        cond = c if cond is None else cond & c
-    tagged = records.select(*keys, order_by).join(sizes, cond)
-    w = Window.partitionBy(*keys).orderBy(order_by)
-    small = (tagged.where(F.col("_size") <= group_limit)
-                   .select(*keys, order_by, F.row_number().over(w).cast("int").alias("row_in_group")))
-    large = number_within_groups(tagged.where(F.col("_size") > group_limit), keys, order_by)
-    numbered = small.unionByName(large)
-    return numbered.select(
+    first are duplicates. A group of any size is numbered across range
+    partitions, so that it is never sorted in a single task."""
+    return number_within_groups(records, list(keys), order_by).select(
         F.col(order_by).alias("record_id"), "row_in_group",
         (F.col("row_in_group") > 1).alias("is_duplicate"))
 

@@ -115,9 +115,11 @@ def test_long_chain_and_large_group_are_one_cluster_each(spark):
     assert got == {i: (0, 150) for i in range(150)} | {1000 + i: (1000, 150) for i in range(150)} | {5000 + i: (5000 + i, 1) for i in range(150)}
 
 
-def test_flags_large_group_path(spark):
+def test_flags_number_every_group_by_record_id(spark):
     d = data_dir("odd")
     df = spark.read.parquet(f"{d}/customer_records.parquet")
-    a = {tuple(r) for r in plan.flag_duplicates(df).collect()}
-    b = {tuple(r) for r in plan.flag_duplicates(df, group_limit=1).collect()}
-    assert a == b
+    groups = {}
+    for r in df.where("record_id IS NOT NULL").collect():
+        groups.setdefault((r.name, r.address), []).append(r.record_id)
+    want = sorted((rid, i, i > 1) for ids in groups.values() for i, rid in enumerate(sorted(ids), 1))
+    assert sorted(tuple(r) for r in plan.flag_duplicates(df.where("record_id IS NOT NULL")).collect()) == want

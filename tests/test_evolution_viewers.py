@@ -95,6 +95,20 @@ def test_half_done_update_is_redone_exactly(spark, scratch_dir):
     assert got == {r.date: r.viewers for r in vplan.daily_viewers(events).collect()}
 
 
+def test_new_history_hides_the_old_one(spark, scratch_dir):
+    # Made-up viewing events.
+    def seen(*rows):
+        return spark.createDataFrame([(v, "Video Watched", day) for v, day in rows], "distinct_id string, event string, date string")
+    store = DailyViewerStore(spark, f"{scratch_dir}/store")
+    store.start(seen(("a", "01-10-20"), ("b", "01-10-20"), ("c", "01-10-20")))
+    store.update(seen(("d", "02-10-20")))
+    store.start(seen(("a", "01-10-20")))
+    reopened = DailyViewerStore(spark, f"{scratch_dir}/store")
+    assert [tuple(r) for r in reopened.daily().collect()] == [(dt.date(2020, 10, 1), 1)]
+    got = reopened.update(seen(("a", "01-10-20"), ("b", "01-10-20"), ("d", "03-10-20"))).collect()
+    assert {r.date: r.viewers for r in got} == {dt.date(2020, 10, 1): 2, dt.date(2020, 10, 3): 1}
+
+
 def test_daily_result_exported_as_one_headerless_csv(spark):
     import glob
     from quarry.session import job_folder

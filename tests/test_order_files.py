@@ -76,3 +76,13 @@ def test_tied_profit_goes_to_smallest_rep(spark):
                .withColumnRenamed("pr", "price")
     top = plan.top_sales_reps(star).collect()
     assert [(r.sales_rep_id, float(r.total_profit)) for r in top] == [("r1", 10.0)]
+
+
+def test_build_jobs_write_managed_tables(spark):
+    from quarry.jobs import orders
+    from tests.conftest import data_dir
+    rows = {orders.build_sales_reps(spark, data_dir("odd")).count() for _ in range(2)}
+    orders.build_orders(spark, data_dir("odd"))
+    database = [d.name for d in spark.catalog.listDatabases("order_tables_*")][0]
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(database)}
+    assert len(rows) == 1 and kinds["sales_reps"] == kinds["orders"] == "MANAGED"

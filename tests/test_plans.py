@@ -24,7 +24,7 @@ BATCH_JOBS = {
     "games": ["weekly_active_users_exact", "weekly_active_users_by_year", "daily_event_counts",
               "weekly_active_users_by_device_type", "unmatched_device_events",
               "weekly_purchase_revenue"],
-    "customers": ["duplicate_groups", "flag_duplicates", "assign_master_id"],
+    "customers": ["duplicate_groups", "flag_duplicates", "assign_master_id", "customer_clusters"],
     "flights": ["flight_travellers", "flight_segments", "baggage_options", "meal_options",
                 "segment_fares", "fare_taxes", "traveller_names_without_hyphens", "route_demand"],
     "messages": ["high_risk_per_minute"],
@@ -40,7 +40,7 @@ def _plan(df) -> str:
 def test_no_cartesian_or_python_rows(spark, module, name):
     fn = getattr(importlib.import_module(f"quarry.jobs.{module}"), name)
     plan = _plan(fn(spark, data_dir("sf0.001")))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert bad not in plan, f"{name}: {bad}"
 
 
