@@ -151,6 +151,43 @@ def test_context_finds_unseen_identifiers(spark):
     assert not found[21].added and not found[22].known
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_short_lines_equal_brute_force(spark):
+    """Every line and a copy with as many edits as the limit allows, or one more; made up for the test."""
+    pick, docs, expected = random.Random(8), [], {}
+    for k in range(400):
+        line = "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(pick.randint(9, lines.SHORT)))
+        copy = list(line)
+        for _ in range(len(line) // 10 + pick.randint(0, 1)):
+            at = pick.randrange(len(copy))
+            copy[at:at + 1] = pick.choice(["", "q", copy[at] + "z"])
+        copy = "".join(copy)[:lines.SHORT]
+        docs += [(2 * k, line), (2 * k + 1, copy)]
+        expected[2 * k + 1] = int(10 * edits(line, copy) <= max(len(line), len(copy)))
+    found = {r.doc_id: r.n_removed for r in lines.deduplicate_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert {i: found[i] for i in expected} == expected and 100 < sum(expected.values()) < 400
+
+
+def test_lines_that_differ_in_one_word_are_found(spark):
+    """Lines of random words, made up for the test."""
+    pick, docs = random.Random(4), []
+    word = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(pick.randint(4, 9)))
+    for k in range(600):
+        line = [word() for _ in range([6, 10, 15, 30, 60, 200][k % 6])]
+        changed = pick.randrange(len(line))
+        docs += [(2 * k, " ".join(line)), (2 * k + 1, " ".join([*line[:changed], line[changed] + "s", *line[changed + 1:]]))]
+    found = lines.deduplicate_lines(spark.createDataFrame(docs, DOCS)).agg(F.sum("n_removed")).first()[0]
+    assert found == 600
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = "the quick brown fox jumps over the lazy dog while many other animals of the forest look on and wonder why"
     docs = [(1, f"Title\n{line}\n\nbye"), (2, f"{line.upper()}!\nother text"), (4, None), (5, ""), (6, "bye.\nBye\nhello")]
