@@ -78,7 +78,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 def lexicon(frequencies: np.ndarray, total: int, least: int = 2, most: float = 0.1) -> np.ndarray:
     """Buckets whose terms are in at least ``least`` documents and at most the share ``most`` of them."""
-    return (frequencies >= min(least, max(1, total // 50))) & (frequencies <= max(least, most * total))
+    return (frequencies >= least) & (frequencies <= max(least, most * total))
 
 
 class Fingerprinter:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +44,8 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert row.n == docs.count() and row.edited > 0.25 and row.next < 0.05
     texts = found.join(docs, "doc_id").groupBy("text").agg(F.countDistinct("fingerprint").alias("n"))
     assert texts.where("n > 1").isEmpty()
+
+
+def test_terms_of_one_document_are_never_in_the_lexicon():
+    frequencies = np.array([0, 1, 2])
+    assert all(fingerprints.lexicon(frequencies, total).tolist() == [False, False, True] for total in (3, 99, 100, 1000))
