@@ -24,21 +24,27 @@ def infer_json_schema(df: DataFrame, col: str) -> str:
     return re.sub(r"(?<=: )VOID\b|(?<=ARRAY<)VOID\b|^VOID$", "STRING", text)
 
 
+def _is_whole(c: Column, kind: str) -> Column:
+    """True for a text that is one valid JSON value of this kind and nothing more.
+
+    Text after a value goes unnoticed by the parser. So the text is parsed as the only element of a list
+    and as the only field of an object: what could close or lengthen one of them breaks the other."""
+    listed = F.concat(F.lit("["), c, F.lit("]"))
+    field = F.try_parse_json(F.concat(F.lit('{"x":'), c, F.lit("}")))
+    whole = (F.schema_of_variant(F.try_parse_json(listed)).startswith(f"ARRAY<{kind}<") & (F.json_array_length(listed) == 1)
+             & F.schema_of_variant(field).startswith(f"OBJECT<x: {kind}<"))
+    return F.coalesce(whole, F.lit(False))
+
+
 def is_json_array(c: Column) -> Column:
     """True for a text that is one valid JSON array and nothing more."""
-    wrapped = F.concat(F.lit("["), c, F.lit("]"))
-    whole = F.schema_of_variant(F.try_parse_json(wrapped)).startswith("ARRAY<ARRAY<")
-    return F.coalesce(whole & (F.json_array_length(wrapped) == 1), F.lit(False))
+    return _is_whole(c, "ARRAY")
 
 
 def is_json_object(c: Column) -> Column:
-    """True for a text that is one valid JSON object and nothing more.
-
-    Parsed as the only element of an array, since a lone object may be followed by other text
-    unnoticed. An object that repeats a key is not valid."""
-    wrapped = F.concat(F.lit("["), c, F.lit("]"))
-    whole = F.schema_of_variant(F.try_parse_json(wrapped)).startswith("ARRAY<OBJECT<")
-    return F.coalesce(whole & (F.json_array_length(wrapped) == 1), F.lit(False))
+    """True for a text that is one valid JSON object and nothing more. An object that repeats a
+    key, at any depth, is not valid."""
+    return _is_whole(c, "OBJECT")
 
 
 def parse_list(c: Column, element_schema: str) -> Column:

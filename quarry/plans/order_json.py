@@ -6,7 +6,7 @@ the stream's result can be compared with the batch one row for row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.json import is_json_object
@@ -67,21 +67,20 @@ def stream_arrivals(files: DataFrame) -> DataFrame:
     """Per arrival day of the order stream (the day folder in the file name):
     files, invalid bodies, valid orders, copies of an order already received
     under an earlier file name, and orders submitted in an earlier month than
-    they arrived."""
+    they arrived.
+
+    Copies are an order's documents less its first one, so documents without an
+    order ID never meet in one task."""
     arrival = F.try_to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
-    valid = F.json_object_keys(F.col("body")).isNotNull()
-    doc = F.from_json(F.col("body"), "orderId string, submittedAt string")
-    rows = files.select(arrival.alias("arrival_date"), "file_name", valid.alias("_valid"),
-                        doc.alias("_o"))
-    w = Window.partitionBy("_o.orderId").orderBy("file_name")
-    copy = F.when(F.col("_valid") & F.col("_o.orderId").isNotNull(),
-                  F.row_number().over(w) > 1)
-    submitted = F.to_date(F.try_to_timestamp(F.col("_o.submittedAt")))
-    late = F.col("_valid") & (F.trunc(submitted, "month") < F.trunc("arrival_date", "month"))
-    return (rows.withColumn("_copy", copy)
-                .groupBy("arrival_date")
-                .agg(F.count(F.lit(1)).alias("files"),
-                     F.count_if(~F.col("_valid")).alias("invalid"),
-                     F.count_if(F.col("_valid")).alias("orders"),
-                     F.count_if(F.coalesce(F.col("_copy"), F.lit(False))).alias("resent"),
-                     F.count_if(F.coalesce(late, F.lit(False))).alias("late")))
+    rows = files.select(arrival.alias("arrival_date"), "file_name", is_json_object(F.col("body")).alias("valid"),
+                        F.from_json(F.col("body"), "orderId string, submittedAt string").alias("o"))
+    submitted = F.to_date(F.try_to_timestamp(F.col("o.submittedAt")))
+    late = F.col("valid") & (F.trunc(submitted, "month") < F.trunc("arrival_date", "month"))
+    named = F.col("valid") & F.col("o.orderId").isNotNull()
+    days = rows.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("valid")).alias("invalid"), F.count_if("valid").alias("orders"),
+        F.count_if(named).alias("named"), F.count_if(F.coalesce(late, F.lit(False))).alias("late"))
+    firsts = (rows.where(named).groupBy("o.orderId").agg(F.min(F.struct("file_name", "arrival_date")).alias("first"))
+                  .groupBy(F.col("first.arrival_date").alias("day")).agg(F.count(F.lit(1)).alias("firsts")))
+    return days.join(firsts, F.col("arrival_date").eqNullSafe(F.col("day")), "left").select(
+        "arrival_date", "files", "invalid", "orders", (F.col("named") - F.coalesce("firsts", F.lit(0))).alias("resent"), "late")

@@ -15,6 +15,8 @@ from quarry.operators.relational import trailing_count
 @pytest.mark.parametrize("text, is_object, is_array", [
     ('{"a": 90}', True, False), (' {"a": [1]} ', True, False), ("{}", True, False), ("[]", False, True), ('[{"a": 1}]', False, True),
     ('{"a": 90} x', False, False), ("{'a': 90}", False, False), ('{"a": 1}, {"a": 2}', False, False), ('{"a": 1', False, False),
+    ('{"a": 90}] x', False, False), ('{"a": 90}} x', False, False), ('{"a": 90}, "k": 2', False, False), ('{"a": {"b": 1}}', True, False),
+    ('[{"a": 1}]] x', False, False), ('[{"a": 1}]} x', False, False), ('[1], "k": 2', False, False), ('{"a": 1, "a": 2}', False, False),
     ("[1], [2]", False, False), ("90", False, False), ("", False, False), (None, False, False)])
 def test_json_text_is_one_whole_value(spark, text, is_object, is_array):
     df = spark.createDataFrame([(text,)], "t string")
