@@ -63,6 +63,36 @@ def line_items_from_json(files: DataFrame, at=None) -> DataFrame:
             .select(*LINE_ITEM_COLUMNS))
 
 
+def demand_terms(documents: DataFrame, body_col: str = "body") -> DataFrame:
+    """What each document adds to its products' demand, in rows that count once each.
+
+    An item adds units and revenue and is known by its document's text and its place there, so a
+    document that is sent again adds the same rows. An order adds one to each of its products."""
+    doc = documents.where(is_json_object(F.col(body_col))).select(
+        F.sha2(F.col(body_col), 256).alias("document"), F.from_json(F.col(body_col), ORDER_JSON_SCHEMA).alias("o"))
+    items = doc.select("document", F.col("o.orderId").alias("order_id"), F.posexplode("o.products").alias("place", "p"))
+    units = F.col("p.quantity").try_cast("int")
+    revenue = (F.col("p.soldPrice").try_cast("decimal(10,2)") * units).cast("decimal(38,2)")
+    product, none = F.col("p.productId").alias("product_id"), F.lit(None)
+    item = F.struct("document", "place", product, none.cast("string").alias("order_id"), F.lit(0).alias("orders"),
+                    units.alias("units"), revenue.alias("revenue"))
+    order = F.struct(none.cast("string").alias("document"), none.cast("int").alias("place"), product, "order_id",
+                     F.lit(1).alias("orders"), none.cast("int").alias("units"), none.cast("decimal(38,2)").alias("revenue"))
+    both = F.when(F.col("order_id").isNull(), F.array(item)).otherwise(F.array(item, order))
+    return items.select(F.explode(both).alias("t")).select("t.*")
+
+
+#: The columns that tell one term from another.
+TERM_KEY = ["document", "place", "product_id", "order_id"]
+
+
+def product_demand(terms: DataFrame) -> DataFrame:
+    """Orders, units and revenue per product, from terms that occur any number of times."""
+    return terms.dropDuplicates(TERM_KEY).groupBy("product_id").agg(
+        F.sum("orders").cast("bigint").alias("orders"), F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
 def stream_arrivals(files: DataFrame) -> DataFrame:
     """Per arrival day of the order stream (the day folder in the file name):
     files, invalid bodies, valid orders, copies of an order already received

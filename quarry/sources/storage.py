@@ -17,13 +17,28 @@ class SchemaMismatch(ValueError):
     """An append whose columns or types differ from the stored table."""
 
 
+def _file_system(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop knows them, so that any shared storage works."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to this folder to its end."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly below a folder; none if it doesn't exist."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def overwrite_dataset(df: DataFrame, path: str, fmt: str = "parquet",
                       partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
@@ -57,6 +72,33 @@ def append_evolving(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+class VersionedTable:
+    """A table that is replaced as a whole again and again, each time in a folder of its own.
+
+    Readers take the newest complete version, so they never see half of a write. A writer
+    removes the versions that it wrote itself, except for the last two."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._written: list[str] = []
+
+    def replace(self, df: DataFrame, version: int) -> None:
+        """Write a version. Writing the same one again replaces it."""
+        folder = f"{self.path}/v{version:012d}"
+        overwrite_dataset(df, folder)
+        self._written = [f for f in self._written if f != folder] + [folder]
+        while len(self._written) > 2:
+            fs, hpath = _file_system(self.spark, self._written.pop(0))
+            fs.delete(hpath, True)
+
+    def read(self) -> DataFrame:
+        """The newest complete version."""
+        for name in reversed(folder_names(self.spark, self.path)):
+            if is_complete(self.spark, f"{self.path}/{name}"):
+                return self.spark.read.parquet(f"{self.path}/{name}")
+        raise FileNotFoundError(f"no complete version below {self.path}")
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str],
                      fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite).
