@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def infer_json_schema(df: DataFrame, col: str) -> str:
-    """Schema merged over every row of a JSON text column, as a DDL string.
+def merged_schema(df: DataFrame, value: Column) -> str:
+    """Schema merged over every row of a variant column, as a DDL string.
 
-    One aggregation (``schema_of_variant_agg``) runs on the executors; only
-    the merged schema text reaches the driver. Objects become structs,
-    fractions doubles, and fields that are always NULL strings.
-    """
-    text = df.select(F.schema_of_variant_agg(F.try_parse_json(F.col(col))).alias("s")).first()["s"]
+    One aggregation runs on the executors; only the merged schema text reaches the driver. Objects
+    become structs, fractions doubles, and fields that are always NULL strings."""
+    text = df.select(F.schema_of_variant_agg(value).alias("s")).first()["s"]
     if text is None:
         return "string"
     # A type follows a field's colon or opens an array; field names stay as they are.
@@ -24,6 +22,11 @@ def infer_json_schema(df: DataFrame, col: str) -> str:
     return re.sub(r"(?<=: )VOID\b|(?<=ARRAY<)VOID\b|^VOID$", "STRING", text)
 
 
+def infer_json_schema(df: DataFrame, col: str) -> str:
+    """Schema merged over every row of a JSON text column, as a DDL string."""
+    return merged_schema(df, F.try_parse_json(F.col(col)))
+
+
 def _is_whole(c: Column, kind: str) -> Column:
     """True for a text that is one valid JSON value of this kind and nothing more.
 

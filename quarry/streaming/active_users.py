@@ -35,8 +35,9 @@ class ActiveUsersJob:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def start_bronze(self, events_path: str):
-        src = stream_table(self.spark, events_path, schema=GAME_EVENT_SCHEMA)
+    def start_bronze(self, events_path: str, fmt: str = "parquet", max_files: int | None = None):
+        """Follow event files of any format, ``max_files`` of them per micro-batch."""
+        src = stream_table(self.spark, events_path, schema=GAME_EVENT_SCHEMA, fmt=fmt, max_files=max_files)
         return start_append(bronze_events(src), self.path("bronze"), self.checkpoint("bronze"),
                             "bronze_game_events", trigger=self.trigger, partition_by=["eventDate"])
 

@@ -43,12 +43,6 @@ def _source_pattern(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stream_json(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """JSON files as a stream, ``max_files`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .json(path))
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -9,11 +9,14 @@ from pathlib import Path
 
 import pytest
 
+from quarry.plans.games import bronze_events
 from quarry.plans.order_json import demand_terms, product_demand
 from quarry.sources.storage import VersionedTable, folder_names
+from quarry.streaming.active_users import ActiveUsersJob
 from quarry.streaming.demand import start_product_demand
 from quarry.streaming.labels import run_publisher, start_forwarding
 from quarry.streaming.runner import drain
+from tests.conftest import data_dir
 
 BUS = "offset bigint, partition_id int, enqueued_time timestamp, body binary"
 NOON = dt.datetime(2021, 1, 1, 12)
@@ -72,6 +75,17 @@ def test_publishing_on_a_trigger_up_to_an_end_time(spark, scratch_dir):
     assert published(spark, f"{scratch_dir}/new") == [10]
 
 
+def test_events_that_land_as_json_files(spark, scratch_dir):
+    events = spark.read.parquet(f"{data_dir('sf0.001')}/game_events.parquet")
+    events.repartition(3).write.json(f"{scratch_dir}/in")
+    job = ActiveUsersJob(spark, f"{scratch_dir}/job", trigger="1 second")
+    running = job.start_bronze(f"{scratch_dir}/in", fmt="json", max_files=1)
+    drain(running)
+    assert sum(p.numInputRows > 0 for p in running.recentProgress) == 3
+    want = bronze_events(events)
+    assert job.bronze().exceptAll(want).count() == 0 == want.exceptAll(job.bronze()).count()
+
+
 def order(order_id, *products):
     return json.dumps({"orderId": order_id, "products": [{"productId": p, "quantity": q, "soldPrice": s} for p, q, s in products]})
 
