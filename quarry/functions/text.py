@@ -46,10 +46,18 @@ def split_quoted(line: Column, sep: str = ",", quote: str = '"') -> Column:
     quote inside it stands for one quote. One regular expression finds the
     fields and each is unquoted, all in the JVM.
     """
+    return F.transform(_raw_cells(line, sep, quote), lambda f: unquote(f, quote))
+
+
+def split_quoted_cells(line: Column, sep: str = ",", quote: str = '"') -> Column:
+    """As ``split_quoted``, but an empty cell is NULL unless it stands in quotes."""
+    return F.transform(_raw_cells(line, sep, quote), lambda f: F.when(f != "", unquote(f, quote)))
+
+
+def _raw_cells(line: Column, sep: str, quote: str) -> Column:
     s, q = _regex_escape(sep), _regex_escape(quote)
     pattern = f"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*{q}|[^{s}]*)"
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
-    return F.transform(raw, lambda f: unquote(f, quote))
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
 
 
 def unquote(field: Column, quote: str = '"') -> Column:

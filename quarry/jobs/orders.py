@@ -3,8 +3,6 @@ business questions, the stream into the stored tables, and quality checks."""
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ from quarry.plans.order_json import line_items_from_json, orders_from_json
 from quarry.session import job_folder
 from quarry.sources.order_files import RAW_FIELDS, parse_order_lines, split_fields
 from quarry.sources.products import load_products as parse_products
-from quarry.sources.storage import save_table, temp_view, use_database, write_by_date
+from quarry.sources.storage import land_table, temp_view, write_by_date
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.warehouse import OrderWarehouse
 from quarry.streaming.orders import run_order_stream
@@ -77,15 +75,7 @@ def ingest_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, data_dir: str, table: str, df: DataFrame,
           partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` as a managed catalog table (replacing it) and return the
-    stored rows. Each input folder has a database of its own."""
-    root = job_folder(spark, "order_tables", data_dir)
-    database = f"order_tables_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-    if not spark.catalog.databaseExists(database):
-        # A new folder: a catalog that forgets its tables must not meet the files of an earlier session.
-        use_database(spark, database, location=f"{root}/{uuid.uuid4().hex}")
-    save_table(df, f"{database}.{table}", partition_by=partition_by)
-    return spark.table(f"{database}.{table}").select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+    return land_table(spark, data_dir, "order_tables", table, df, partition_by)
 
 
 def build_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:

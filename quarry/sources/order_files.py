@@ -92,8 +92,12 @@ def parse_order_lines(lines: DataFrame, at=None) -> DataFrame:
     name, ``ingested_at`` the load time (``at`` or the current time), the same
     for every row of one load.
     """
+    return clean_fields(split_fields(lines), at)
+
+
+def clean_fields(fields: DataFrame, at=None) -> DataFrame:
+    """The raw table from the 19 fields as they stand in the files, and ``file_name``."""
     loaded = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    fields = split_fields(lines)
     return fields.select(
         *[null_if_token(strip_spaces(F.col(n))).alias(n) for n in RAW_FIELDS],
         F.col("file_name").alias("ingest_file_name"),

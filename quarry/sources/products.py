@@ -21,8 +21,12 @@ def load_products(fragments: DataFrame, xml_col: str = "xml") -> DataFrame:
 
     Parsing is Spark's built-in XML reader (``from_xml``), per row in the JVM.
     """
-    p = F.from_xml(F.col(xml_col), PRODUCT_XML_SCHEMA).alias("p")
-    return (fragments.select(p)
+    return flatten_products(fragments.select(F.from_xml(F.col(xml_col), PRODUCT_XML_SCHEMA).alias("p")).select("p.*"))
+
+
+def flatten_products(elements: DataFrame) -> DataFrame:
+    """Product rows of parsed elements, wherever they were read from."""
+    return (elements.select(F.struct("*").alias("p"))
             .where(F.col("p.price.usd").isNotNull())
             .select(F.col("p._product_id").alias("product_id"),
                     _strip(F.col("p.color")).alias("color"),

@@ -7,10 +7,14 @@ table format. A path that a plan reads is never overwritten by that plan.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import schema_problems
+from quarry.session import job_folder
 
 
 class SchemaMismatch(ValueError):
@@ -158,6 +162,20 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     writer.saveAsTable(name)
 
 
+def land_table(spark: SparkSession, data_dir: str, group: str, table: str, df: DataFrame,
+               partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as a managed catalog table (replacing it) and return the stored rows.
+
+    Each input folder has a database of its own for every group of tables."""
+    root = job_folder(spark, group, data_dir)
+    database = f"{group}_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    if not spark.catalog.databaseExists(database):
+        # A new folder: a catalog that forgets its tables must not meet the files of an earlier session.
+        use_database(spark, database, location=f"{root}/{uuid.uuid4().hex}")
+    save_table(df, f"{database}.{table}", partition_by=partition_by)
+    return spark.table(f"{database}.{table}").select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+
+
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                       partitioned: bool = False) -> None:
     """Name existing files as a catalog table (re-pointing an older entry)."""

@@ -1,52 +1,96 @@
-"""File readers for delimited, fixed-width, JSON and XML inputs.
+"""File readers and writers for delimited, fixed-width, JSON and XML text.
 
-Each returns a DataFrame; nothing is read on the driver.
+Each reader returns a DataFrame; nothing is read on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def read_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header line and inferred column types."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
-
-
-def read_quoted_csv(spark: SparkSession, path: str, sep: str = "|",
-                    schema: StructType | str | None = None) -> DataFrame:
-    """Delimited text with a header where a doubled quote escapes a quote.
-
-    Cells can therefore carry JSON text. Cells may span lines.
-    """
-    reader = spark.read.option("header", "true").option("sep", sep) \
-        .option("quote", '"').option("escape", '"').option("multiLine", "true")
+from quarry.functions.text import split_delimited, split_quoted_cells
+from quarry.session import stored_step
+
+#: Timestamps in text files keep their microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Types that a column of text is tried for, narrowest first.
+INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join lines that a quoted cell with line breaks has cut apart, from (folder, block, id, value, first).
+
+    Whether a line begins inside a cell follows from the number of quotes before it in its file.
+    Quotes are counted within each block of a file, as the reader cut it, and the blocks' sums are added up, so
+    one file is read by as many tasks as it has blocks. Only cells that span lines are shuffled."""
+    within = Window.partitionBy("file", "block").orderBy("id")
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    counted = stored_step(lines.withColumn("odd", odd).withColumn("before", (F.sum("odd").over(within) - F.col("odd")) % 2))
+    # Lines that begin a record if the block begins outside a cell, and if it begins inside one.
+    blocks = counted.groupBy("file", "block").agg(F.sum("odd").alias("quotes"), F.count_if(F.col("before") == 0).alias("starts_0"),
+                                                  F.count_if(F.col("before") == 1).alias("starts_1"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    blocks = blocks.withColumn("starts", F.when(F.col("inside") == 0, F.col("starts_0")).otherwise(F.col("starts_1")))
+    blocks = blocks.select("file", "block", "inside", "starts", F.last(F.when(F.col("starts") > 0, F.col("block")), True).over(earlier).alias("owner"))
+    placed = counted.join(blocks, ["file", "block"]).withColumn("begins", F.col("before") == F.col("inside"))
+    single = placed.where(F.col("begins") & (F.col("odd") == 0)).select("file", "first", "value")
+    # A record is known by its block and the records that begin after it there; a block's first lines may belong to an earlier block's last.
+    after = F.col("starts") - F.sum(F.col("begins").cast("int")).over(within)
+    pieces = (placed.withColumn("after", after).where(~(F.col("begins") & (F.col("odd") == 0)))
+                    .withColumn("carried", F.col("after") == F.col("starts"))
+                    .withColumn("home", F.when(F.col("carried"), F.col("owner")).otherwise(F.col("block")))
+                    .withColumn("after", F.when(F.col("carried"), 0).otherwise(F.col("after"))))
+    joined = pieces.groupBy("file", "home", "after").agg(
+        F.bool_or("first").alias("first"), F.array_sort(F.collect_list(F.struct("block", "id", "value"))).alias("lines"))
+    return single.unionByName(joined.select("file", "first", F.array_join(F.col("lines")["value"], "\n").alias("value")))
+
+
+def read_records(spark: SparkSession, path: str, sep: str = ",", header: bool = True, quoted: bool = True) -> DataFrame:
+    """``file`` (its path) and ``cells`` of every record of delimited text files, without the header.
+
+    A cell in double quotes may hold separators, line breaks and doubled quotes, and is never NULL; an empty cell
+    without quotes is. Without ``quoted``, quotes are ordinary characters and every line is a record."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), "value")
+    in_block = Window.partitionBy("file", "block").orderBy("id")
+    lines = lines.withColumn("first", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
+    records = _whole_records(lines) if quoted else lines
+    record = F.regexp_replace("value", "\r$", "")
+    cells = split_quoted_cells(record, sep) if quoted else F.transform(split_delimited(record, sep), lambda c: F.when(c != "", c))
+    return records.where(~(F.lit(header) & F.col("first")) & (record != "")).select("file", cells.alias("cells"))
+
+
+def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None, header: bool = True,
+             quoted: bool = True) -> DataFrame:
+    """Delimited text files as typed columns.
+
+    With a schema, columns are named and typed by position. Without one they take their names from the header
+    (or are called _c0, _c1, ...) and the narrowest type that all values fit. A cell that does not fit its
+    column's type is NULL, as are cells that a record lacks."""
+    records = read_records(spark, path, sep, header, quoted)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV whose quoted cells may hold line breaks (one task per file)."""
-    return spark.read.csv(path, header=True, multiLine=True, escape='"')
-
-
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated text with a header; every column a string."""
-    return spark.read.csv(path, sep="\t", header=True)
-
-
-def read_csv_as(spark: SparkSession, path: str, schema: StructType | str,
-                sep: str = ",") -> DataFrame:
-    """Skip the header line and name the columns by position."""
-    return spark.read.schema(schema).csv(path, sep=sep, header=True)
-
-
-def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless CSV; columns are strings named _c0, _c1, ..."""
-    return spark.read.csv(path)
+        fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        return records.select(*[F.get("cells", F.lit(k)).try_cast(f.dataType).alias(f.name) for k, f in enumerate(fields)])
+    first = read_records(spark, path, sep, False, quoted).select("cells").first()
+    if first is None:
+        return spark.createDataFrame([], StructType())
+    names = [name or f"_c{k}" for k, name in enumerate(first.cells)] if header else [f"_c{k}" for k in range(len(first.cells))]
+    texts = stored_step(records.select(*[F.get("cells", F.lit(k)).alias(name) for k, name in enumerate(names)]))
+    fits = texts.select(*[F.coalesce(F.bool_and(F.col(f"`{n}`").try_cast(t).isNotNull() | F.col(f"`{n}`").isNull()), F.lit(False)).alias(f"{k} {t}")
+                          for k, n in enumerate(names) for t in INFERRED_TYPES]).first()
+    filled = texts.select(*[F.count(F.col(f"`{n}`")).alias(str(k)) for k, n in enumerate(names)]).first()
+    kinds = [next((t for t in INFERRED_TYPES if filled[k] and fits[f"{k} {t}"]), "string") for k in range(len(names))]
+    return texts.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in zip(names, kinds)])
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
+    """Delimited text files that ``read_csv`` reads back unchanged: outer spaces, NULL apart from
+    empty text, line breaks and microseconds are kept."""
+    df.write.csv(path, sep=sep, header=header, quote='"', escape='"', emptyValue='""', ignoreLeadingWhiteSpace=False,
+                 ignoreTrailingWhiteSpace=False, timestampFormat=TIMESTAMP_FORMAT)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -71,16 +115,21 @@ def read_fixed_width(spark: SparkSession, path: str,
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON lines; nested types are inferred unless a schema is given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.json(path, timestampFormat=TIMESTAMP_FORMAT)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """One JSON object per line, timestamps with their microseconds. NULL fields are left out."""
+    df.write.json(path, timestampFormat=TIMESTAMP_FORMAT)
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str,
              schema: StructType | str | None = None) -> DataFrame:
-    """One row per ``row_tag`` element; attributes get a ``_`` prefix."""
-    reader = spark.read.option("rowTag", row_tag)
+    """One row per ``row_tag`` element; attributes get a ``_`` prefix.
+
+    Elements are found by their tag, so files need no root element and are read in parallel."""
+    reader = spark.read.option("rowTag", row_tag).option("useLegacyXMLParser", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.xml(path)

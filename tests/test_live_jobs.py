@@ -77,7 +77,7 @@ def test_publishing_on_a_trigger_up_to_an_end_time(spark, scratch_dir):
 
 def test_events_that_land_as_json_files(spark, scratch_dir):
     events = spark.read.parquet(f"{data_dir('sf0.001')}/game_events.parquet")
-    events.repartition(3).write.json(f"{scratch_dir}/in")
+    events.repartition(3).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch_dir}/in")
     job = ActiveUsersJob(spark, f"{scratch_dir}/job", trigger="1 second")
     running = job.start_bronze(f"{scratch_dir}/in", fmt="json", max_files=1)
     drain(running)
