@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
-from quarry.functions.dates import from_epoch
 from quarry.operators import quality as q
 from quarry.plans import calendar
 from quarry.plans import orders as plan
-from quarry.plans.order_json import line_items_from_json, orders_from_json
-from quarry.session import job_folder
+from quarry.plans.order_json import line_items_from_json, orders_from_json, stream_arrivals
+from quarry.session import job_folder, stored_step
 from quarry.sources.order_files import RAW_FIELDS, parse_order_lines, split_fields
 from quarry.sources.products import load_products as parse_products
-from quarry.sources.storage import land_table, temp_view, write_by_date
+from quarry.sources.storage import cached_view, files_tag, is_complete, land_table, overwrite_dataset, temp_view, write_by_date
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.warehouse import OrderWarehouse
 from quarry.streaming.orders import run_order_stream
@@ -45,24 +44,22 @@ def _order_json(spark, data_dir):
     return read_table(spark, data_dir, "order_json")
 
 
-def _all_orders(spark, data_dir):
-    return plan.build_orders(_raw(spark, data_dir)).unionByName(
-        orders_from_json(_order_json(spark, data_dir)))
-
-
-def _all_line_items(spark, data_dir):
-    return plan.build_line_items(_raw(spark, data_dir)).unionByName(
-        line_items_from_json(_order_json(spark, data_dir)))
-
-
-def _star(spark, data_dir):
-    raw = _raw(spark, data_dir)
-    oj = _order_json(spark, data_dir)
-    return plan.order_star(
-        plan.build_line_items(raw).unionByName(line_items_from_json(oj)),
-        plan.build_orders(raw).unionByName(orders_from_json(oj)),
-        _products(spark, data_dir),
-        plan.build_sales_reps(raw))
+def load_warehouse(spark: SparkSession, data_dir: str) -> OrderWarehouse:
+    """The loaded warehouse: raw landing, dimensions and facts, products, then the order stream to
+    completion, and catalog registration.
+
+    All questions share it. The files are parsed once per input folder, and again only when they have changed.
+    A load counts once it is complete; one that was cut short is done again."""
+    inputs = [table_path(data_dir, t) for t in ("order_file_lines", "order_json", "product_xml")]
+    wh = OrderWarehouse(spark, f"{job_folder(spark, 'order_warehouse', data_dir)}/{files_tag(spark, *inputs)}")
+    if not is_complete(spark, f"{wh.root}/complete"):
+        wh.ingest_raw(read_table(spark, data_dir, "order_file_lines"), at=_now())
+        wh.build_dimensions(read_table(spark, data_dir, "product_xml"))
+        run_order_stream(wh, table_path(data_dir, "order_json"), f"{wh.root}/_checkpoints/order_stream")
+        overwrite_dataset(spark.range(1), f"{wh.root}/complete")
+    if not spark.catalog.databaseExists(wh.database):
+        wh.register()
+    return wh
 
 
 # ---- landing and dimensions --------------------------------------------------
@@ -113,34 +110,49 @@ def stream_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- business questions -----------------------------------------------------
 def order_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)
+    return load_warehouse(spark, data_dir).star()
 
 
 def top_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most profitable rep, also published as the temp view ``top_sales_rep``."""
-    return temp_view(plan.top_sales_reps(_star(spark, data_dir)), "top_sales_rep")
+    return temp_view(plan.top_sales_reps(load_warehouse(spark, data_dir).star()), "top_sales_rep")
 
 
 def sale_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.sale_price_stats(_star(spark, data_dir))
+    return plan.sale_price_stats(load_warehouse(spark, data_dir).star())
 
 
 def rep_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.rep_monthly_profit(_star(spark, data_dir))
+    return plan.rep_monthly_profit(load_warehouse(spark, data_dir).star())
 
 
 def color_model_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = _all_line_items(spark, data_dir)
-    return plan.color_model_revenue(
-        plan.build_product_line_items(items, _products(spark, data_dir)))
+    wh = load_warehouse(spark, data_dir)
+    return plan.color_model_revenue(plan.build_product_line_items(wh.table("line_items"), wh.table("products")))
 
 
 def orders_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.orders_per_month(_all_orders(spark, data_dir))
+    return plan.orders_per_month(load_warehouse(spark, data_dir).table("orders"))
 
 
 def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.orders_per_state(_all_orders(spark, data_dir))
+    return plan.orders_per_state(load_warehouse(spark, data_dir).table("orders"))
+
+
+def customer_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer ordered and spent, and how long they have been silent.
+
+    Orders are used twice, so they are held as a cached view until the result is stored."""
+    database = load_warehouse(spark, data_dir).database
+    orders = spark.table(f"{database}.orders").select("customer_id", "order_id", "submitted_at")
+    with cached_view(orders, "customer_orders") as cached:
+        return stored_step(plan.customer_order_value(cached, spark.table(f"{database}.line_items")))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every calendar day, days without orders included."""
+    wh = load_warehouse(spark, data_dir)
+    return plan.daily_sales(wh.table("orders"), wh.table("line_items"), _calendar(wh))
 
 
 # ---- quality checks on the raw rows ----------------------------------------
@@ -197,19 +209,8 @@ def check_product_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- the stored warehouse and its stream -----------------------------------------
-def load_warehouse(spark: SparkSession, data_dir: str, job: str) -> OrderWarehouse:
-    """Whole load: raw landing, dimensions and facts, products, then the
-    order stream to completion, and catalog registration."""
-    wh = OrderWarehouse(spark, job_folder(spark, job, data_dir))
-    wh.ingest_raw(read_table(spark, data_dir, "order_file_lines"), at=_now())
-    wh.build_dimensions(read_table(spark, data_dir, "product_xml"))
-    run_order_stream(wh, table_path(data_dir, "order_json"), f"{wh.root}/_checkpoints/order_stream")
-    wh.register()
-    return wh
-
-
 def order_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = load_warehouse(spark, data_dir, "order_warehouse_load")
+    wh = load_warehouse(spark, data_dir)
     counts = [wh.table(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               .groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
               for t in ("sales_reps", "orders", "line_items", "products")]
@@ -221,17 +222,17 @@ def order_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the order stream appended to the orders table."""
-    return load_warehouse(spark, data_dir, "stream_orders").streamed("orders")
+    return load_warehouse(spark, data_dir).streamed("orders")
 
 
 def stream_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the order stream appended to the line_items table."""
-    return load_warehouse(spark, data_dir, "stream_line_items").streamed("line_items")
+    return load_warehouse(spark, data_dir).streamed("line_items")
 
 
 def reconcile_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch plus streamed rows against what each stored table holds."""
-    wh = load_warehouse(spark, data_dir, "reconcile_order_counts")
+    wh = load_warehouse(spark, data_dir)
     raw = spark.read.parquet(wh.path("raw"))
     oj = _order_json(spark, data_dir)
     parts = []
@@ -253,13 +254,13 @@ def _count(df: DataFrame):
 
 
 def check_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = load_warehouse(spark, data_dir, "check_month_partitions")
+    wh = load_warehouse(spark, data_dir)
     return q.check_partitions(wh.table("orders"), "submitted_yyyy_mm", EXPECTED_MONTHS)
 
 
 def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of the warehouse tables, from the catalog."""
-    wh = load_warehouse(spark, data_dir, "describe_warehouse")
+    wh = load_warehouse(spark, data_dir)
     rows = []
     for t in ("sales_reps", "orders", "line_items", "products", "product_line_items"):
         for c in spark.catalog.listColumns(f"{wh.database}.{t}"):
@@ -272,7 +273,7 @@ def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_stream_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed orders against the same transformation run as a batch."""
-    wh = load_warehouse(spark, data_dir, "diff_stream_batch_orders")
+    wh = load_warehouse(spark, data_dir)
     cols = ["order_id", "ingest_file_name", "submitted_at"]
     a = wh.streamed("orders").drop("ingested_at")
     b = orders_from_json(_order_json(spark, data_dir)).drop("ingested_at")
@@ -280,12 +281,17 @@ def diff_stream_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("side", *cols)
 
 
+def _calendar(wh: OrderWarehouse) -> DataFrame:
+    """Every day between the first and the last order. Times that don't fit the order's file add no days."""
+    counted = wh.table("orders").where(plan.has_plausible_time(F.col("submitted_at"), F.col("ingest_file_name")))
+    return calendar.date_dimension_between(calendar.date_range_of(counted, F.col("submitted_at")))
+
+
 def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension over the span of order submission days (batch and
-    streamed), written once under year / yyyymm / date folders."""
-    submitted = _raw(spark, data_dir).select(from_epoch(F.col("submitted_at")).alias("submitted_at")).unionByName(
-        orders_from_json(_order_json(spark, data_dir)).select("submitted_at"))
-    days = calendar.date_dimension_between(calendar.date_range_of(submitted, F.col("submitted_at")))
+    streamed), written once under year / yyyymm / date folders. ``check_lineage`` reports the
+    orders whose time is left out."""
+    days = _calendar(load_warehouse(spark, data_dir))
     root = job_folder(spark, "order_calendar", data_dir)
     write_by_date(days.withColumnRenamed("date", "day_date"), "day_date", f"{root}/calendar")
     return spark.read.parquet(f"{root}/calendar").select(
@@ -297,5 +303,4 @@ def rep_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quarry.plans.order_json import stream_arrivals
     return stream_arrivals(_order_json(spark, data_dir))

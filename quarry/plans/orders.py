@@ -9,7 +9,7 @@ that holds a large share of lines costs one pre-aggregated row per task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import from_epoch
@@ -166,6 +166,51 @@ def color_model_revenue(product_line_items: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"))
 
 
+def has_plausible_time(submitted: Column, file_name: Column) -> Column:
+    """Whether an order's time fits the file that brought it: a yearly file holds orders of its year, a
+    document those of the year before its arrival. A time in the wrong unit fits none."""
+    arrival = F.try_to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
+    in_year = F.year(submitted) == F.substring(file_name, 1, 4).try_cast("int")
+    return F.coalesce(F.when(arrival.isNotNull(), F.to_date(submitted).between(F.date_sub(arrival, 366), F.date_add(arrival, 1)))
+                       .otherwise(in_year), F.lit(False))
+
+
+def item_totals(line_items: DataFrame) -> DataFrame:
+    """Units and revenue per order, so that joins meet one row per order however long it is."""
+    return line_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("product_quantity").alias("units"), F.sum(F.col("product_sold_price") * F.col("product_quantity")).cast("decimal(38,2)").alias("revenue"))
+
+
+def customer_order_value(orders: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Orders, first and last order, days of silence, units and spend per customer. An order's
+    items count once for a customer, however many records the order has."""
+    known = orders.where(F.col("customer_id").isNotNull())
+    latest = orders.agg(F.to_date(F.max("submitted_at"))).scalar()
+    times = known.groupBy("customer_id").agg(F.min("submitted_at").alias("first_order"), F.max("submitted_at").alias("last_order"))
+    bought = (known.select("customer_id", "order_id").distinct().join(item_totals(line_items), "order_id", "left")
+                   .groupBy("customer_id").agg(F.count("order_id").alias("orders"), F.sum("units").cast("bigint").alias("units"),
+                                               F.sum("revenue").cast("decimal(38,2)").alias("spend")))
+    return times.join(bought, "customer_id").select(
+        "customer_id", "orders", "first_order", "last_order", F.datediff(latest, F.to_date("last_order")).alias("days_silent"), "units", "spend")
+
+
+def daily_sales(orders: DataFrame, line_items: DataFrame, days: DataFrame, trailing: int = 7) -> DataFrame:
+    """Orders, units and revenue for every day of the calendar, and the mean revenue of it and the days before.
+
+    An order belongs to the day of its first plausible time. Each day hands its revenue on to the days whose
+    mean it is part of, so no task sees the whole calendar."""
+    counted = orders.where(F.col("order_id").isNotNull() & has_plausible_time(F.col("submitted_at"), F.col("ingest_file_name")))
+    dated = counted.groupBy("order_id").agg(F.to_date(F.min("submitted_at")).alias("day"))
+    sold = (dated.join(item_totals(line_items), "order_id", "left").groupBy("day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    shares = (sold.select(F.explode(F.sequence("day", F.date_add("day", trailing - 1))).alias("day"), F.col("revenue").alias("share"))
+                  .groupBy("day").agg(F.sum("share").alias("share")))
+    zero = lambda c, t: F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+    return (days.select(F.col("date").alias("day"), "date_id").join(sold, "day", "left").join(shares, "day", "left")
+                .select("day", zero("orders", "bigint"), zero("units", "bigint"), zero("revenue", "decimal(38,2)"),
+                        (F.coalesce("share", F.lit(0)).cast("double") / F.least(F.col("date_id") + 1, F.lit(trailing))).alias("revenue_7d")))
+
+
 def orders_per_month(orders: DataFrame) -> DataFrame:
     return orders.groupBy("submitted_yyyy_mm").agg(F.count(F.lit(1)).alias("count"))
 

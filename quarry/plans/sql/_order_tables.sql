@@ -130,4 +130,10 @@ ofl AS (
     JOIN all_orders o ON l.order_id = o.order_id
     JOIN (SELECT DISTINCT * FROM products) p ON l.product_id = p.product_id
     JOIN sales_reps r ON o.sales_rep_id = r.sales_rep_id
+), counted_orders AS (
+    SELECT * FROM all_orders
+    WHERE CASE WHEN regexp_matches(ingest_file_name, '\d{4}-\d{2}-\d{2}/')
+               THEN CAST(submitted_at AS DATE) BETWEEN CAST(regexp_extract(ingest_file_name, '(\d{4}-\d{2}-\d{2})/', 1) AS DATE) - 366
+                                                   AND CAST(regexp_extract(ingest_file_name, '(\d{4}-\d{2}-\d{2})/', 1) AS DATE) + 1
+               ELSE CAST(year(submitted_at) AS VARCHAR) = substr(ingest_file_name, 1, 4) END
 )

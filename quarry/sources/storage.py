@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,9 +193,26 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def cache_view(spark: SparkSession, name: str) -> None:
-    """Cache a view eagerly for reuse by several queries."""
-    spark.sql(f"CACHE TABLE {name}")
+@contextmanager
+def cached_view(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Publish a result under ``name`` and keep it in memory (and on disk beyond that) for several
+    uses. View and cache are released at the end, also after an error; results have to be stored before."""
+    spark = df.sparkSession
+    temp_view(df, name)
+    try:
+        spark.sql(f"CACHE TABLE {name}")
+        yield spark.table(name)
+    finally:
+        spark.sql(f"UNCACHE TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(name)
+
+
+def files_tag(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when files below the paths are added, removed or rewritten. Only
+    their names, sizes and times are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(repr(tuple(state)).encode()).hexdigest()[:12]
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:

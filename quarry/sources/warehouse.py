@@ -11,6 +11,7 @@ adding them. Readers drop ``load_id``.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,11 @@ TABLES = ("raw", "sales_reps", "orders", "line_items", "products", "product_line
 class OrderWarehouse:
     spark: SparkSession
     root: str
-    database: str = "order_warehouse"
+
+    @property
+    def database(self) -> str:
+        """Each warehouse folder has a catalog database of its own."""
+        return f"order_warehouse_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from quarry.jobs import games, messages, orders, taxi, viewers
 from quarry.plans import games as game_plan
 from quarry.plans import messages as msg_plan
+from quarry.plans import orders as order_plan
 from quarry.plans import taxi as taxi_plan
+from quarry.plans.calendar import date_dimension_between, date_range_of
+from quarry.sources.storage import cached_view
 from quarry.sources.warehouse import OrderWarehouse
 from quarry.streaming.active_users import ActiveUsersJob
 from quarry.streaming.aggregates import run_daily_viewers, run_vendor_averages
@@ -129,12 +132,44 @@ def test_labels_stream_from_many_files(spark, scratch_dir):
     assert _same(spark.read.parquet(f"{scratch_dir}/out"), msg_plan.labelled(msgs))
 
 
-def test_questions_from_stored_warehouse_equal_source(spark):
-    from quarry.plans import orders as plan
-    d = data_dir("odd")
-    wh = orders.load_warehouse(spark, d, "star_from_tables")
-    assert _same(wh.star(), orders.order_star(spark, d))
-    assert _same(plan.top_sales_reps(wh.star()), orders.top_sales_reps(spark, d))
+def test_files_are_parsed_again_only_after_a_change(spark, scratch_dir):
+    for table in ("order_file_lines", "order_json", "product_xml"):
+        spark.read.parquet(f"{data_dir('odd')}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
+    first = orders.load_warehouse(spark, scratch_dir)
+    loaded = first.table("line_items").agg(F.max("ingested_at")).first()[0]
+    rows = orders.top_sales_reps(spark, scratch_dir).collect()
+    plan = orders.top_sales_reps(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "order_file_lines" not in plan and "order_json" not in plan
+    again = orders.load_warehouse(spark, scratch_dir)
+    assert again.root == first.root and again.table("line_items").agg(F.max("ingested_at")).first()[0] == loaded
+    more = spark.read.parquet(f"{data_dir('odd')}/order_json.parquet").limit(1)
+    more.write.mode("append").parquet(f"{scratch_dir}/order_json.parquet")
+    changed = orders.load_warehouse(spark, scratch_dir)
+    assert changed.root != first.root and changed.table("orders").count() == first.table("orders").count() + 1
+    assert len(rows) == 1
+
+
+def test_nothing_stays_cached(spark):
+    table = orders.customer_order_value(spark, data_dir("odd"))
+    assert table.count() and not spark.catalog._jcatalog.tableExists("customer_orders")
+    with pytest.raises(ZeroDivisionError):
+        with cached_view(spark.range(3), "held") as held:
+            assert held.count() == 3 and spark.catalog.isCached("held")
+            raise ZeroDivisionError
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_time_in_the_wrong_unit_adds_no_days(spark):
+    """Orders made up for the test: one in each kind of file, and two with a time that can't be theirs."""
+    rows = [("a", "2019-12-30 10:00:00", "2019-b001.csv"), ("b", "2020-01-02 10:00:00", "stream/2020-01-02/order-b.json"),
+            ("c", "2044-01-01 00:00:00", "2019-b001.csv"), ("b", "1970-01-19 00:00:00", "stream/2020-01-02/order-b.json"), (None, "2019-12-31 00:00:00", "2019-b001.csv")]
+    found = spark.createDataFrame(rows, "order_id string, t string, ingest_file_name string").withColumn("submitted_at", F.to_timestamp("t"))
+    counted = found.where(order_plan.has_plausible_time(F.col("submitted_at"), F.col("ingest_file_name")))
+    days = date_dimension_between(date_range_of(counted, F.col("submitted_at")))
+    items = spark.createDataFrame([("a", 2, "1.50"), ("a", None, "9"), ("b", 1, "4"), ("c", 7, "1")], "order_id string, product_quantity int, p string")
+    items = items.withColumn("product_sold_price", F.col("p").cast("decimal(10,2)"))
+    sales = [(str(r.day), r.orders, r.units, float(r.revenue), round(r.revenue_7d, 6)) for r in order_plan.daily_sales(found, items, days).orderBy("day").collect()]
+    assert sales == [("2019-12-30", 1, 2, 3.0, 3.0), ("2019-12-31", 0, 0, 0.0, 1.5), ("2020-01-01", 0, 0, 0.0, 1.0), ("2020-01-02", 1, 1, 4.0, 1.75)]
 
 
 def test_jobs_leave_the_current_database_alone(spark):
