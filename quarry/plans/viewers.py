@@ -64,31 +64,27 @@ def viewer_days(events: DataFrame, event: str = WATCHED) -> DataFrame:
 def viewers_all_ranges(events: DataFrame, event: str = WATCHED) -> DataFrame:
     """Distinct viewers for every pair lo <= hi of observed dates.
 
-    For each viewer's active day d with previous active day p, the viewer
-    counts in [lo, hi] for the first d in range, i.e. exactly when
-    p < lo <= d <= hi. Rows are grouped by (p, d) first, so after one
-    aggregation the cost depends on the number of dates only.
+    A viewer's active day d, with the active day p before it, is the viewer's first in [lo, hi] exactly
+    when p < lo <= d <= hi. So the days up to hi count, less those whose p is lo or later: these begin a
+    step (p, d) inside the range. Both numbers are running sums over the counts of such steps, first along hi and
+    then along lo, so the work grows with the number of date pairs, whatever the number of viewers.
     """
     pairs = viewer_days(events, event)
     dates = pairs.select("date").distinct()
-    named = pairs.where(F.col("distinct_id").isNotNull())
     w = Window.partitionBy("distinct_id").orderBy("date")
-    steps = (named.withColumn("p", F.lag("date").over(w))
-                  .groupBy("p", F.col("date").alias("d")).agg(F.count(F.lit(1)).alias("c")))
-    first = dates.agg(F.min("date")).scalar()
+    steps = (pairs.where(F.col("distinct_id").isNotNull()).withColumn("p", F.lag("date").over(w))
+                  .groupBy("p", F.col("date").alias("hi")).agg(F.count(F.lit(1)).alias("c")))
+    # One row per date pair: viewers whose step begins on lo and ends on hi, or whose first day hi is for lo = hi.
     last = dates.agg(F.max("date")).scalar()
-    # Each (p, d) counts for lo in (p, d]; keep lo among observed dates.
-    contrib = (steps.select(F.explode(F.sequence(F.coalesce(F.date_add("p", 1), first), F.col("d")))
-                            .alias("lo"), "d", "c")
-                    .join(dates.withColumnRenamed("date", "lo"), "lo", "left_semi")
-                    .groupBy("lo", "d").agg(F.sum("c").alias("c")))
-    grid = (dates.select(F.col("date").alias("lo"),
-                         F.explode(F.sequence(F.col("date"), last)).alias("hi"))
+    grid = (dates.select(F.col("date").alias("lo"), F.explode(F.sequence(F.col("date"), last)).alias("hi"))
                  .join(dates.withColumnRenamed("date", "hi"), "hi", "left_semi"))
-    cum = Window.partitionBy("lo").orderBy("hi").rowsBetween(Window.unboundedPreceding, 0)
-    return (grid.join(contrib.withColumnRenamed("d", "hi"), ["lo", "hi"], "left")
-                .select("lo", "hi", F.sum(F.coalesce("c", F.lit(0))).over(cum)
-                        .cast("bigint").alias("viewers")))
+    active = steps.groupBy("hi").agg(F.sum("c").alias("active"))
+    counted = (grid.join(steps.withColumnRenamed("p", "lo"), ["lo", "hi"], "left").join(active, "hi", "left"))
+    along_hi = Window.partitionBy("lo").orderBy("hi")
+    along_lo = Window.partitionBy("hi").orderBy(F.col("lo").desc())
+    return (counted.withColumn("days", F.sum(F.coalesce("active", F.lit(0))).over(along_hi))
+                   .withColumn("inner", F.sum(F.coalesce("c", F.lit(0))).over(along_hi))
+                   .select("lo", "hi", (F.col("days") - F.sum("inner").over(along_lo)).cast("bigint").alias("viewers")))
 
 
 def merge_viewer_days(state: DataFrame, increment_pairs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders of the steps stored by this process, by the table read back from them.
+_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored_step(df: DataFrame) -> DataFrame:
     """Write an intermediate table below the checkpoint folder and read it back.
 
@@ -69,7 +74,17 @@ def stored_step(df: DataFrame) -> DataFrame:
     executor costs no more than its own tasks."""
     path = f"{checkpoint_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _steps[stored] = path
+    return stored
+
+
+def drop_step(stored: DataFrame) -> None:
+    """Remove the files of a stored step that nothing will read any more."""
+    path = _steps.pop(stored)
+    spark = stored.sparkSession
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 # Bumped whenever a job's stored layout changes, so a new layout never
