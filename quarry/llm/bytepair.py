@@ -116,7 +116,12 @@ class Encoder:
     """Ids of whole batches of texts, by one tokenizer file."""
 
     def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
         self.encode_pieces = piece_encoder(path)
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            self.markers = [t["content"].encode() for t in json.load(file).get("added_tokens", [])]
         self._forget()
 
     def _forget(self) -> None:
@@ -136,7 +141,20 @@ class Encoder:
         self.known = np.insert(self.known, at, hashes)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts end to end, and where each text's ids begin."""
+        """Ids of the texts end to end, and where each text's ids begin. A marker that the tokenizer
+        knows as one token, such as one for the end of a text, is that token."""
+        ids, first = self._encode(data, offsets)
+        raw = data.tobytes()
+        if not any(marker in raw for marker in self.markers):
+            return ids, first
+        parts = [ids[a:b] for a, b in zip(first, first[1:])]
+        for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
+            if any(marker in raw[a:b] for marker in self.markers):
+                parts[k] = np.array(self.tokenizer.encode(raw[a:b].decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, with markers as ordinary text."""
         starts = split(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)

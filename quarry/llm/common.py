@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import drop_step
 from quarry.session import stored_step as stored
 from quarry.sources.tables import read_table
 
@@ -16,6 +17,12 @@ from quarry.sources.tables import read_table
 FILTER_BITS = 24
 
 
+def drop(*tables: DataFrame) -> None:
+    """Remove stored steps once nothing will read them."""
+    for table in tables:
+        drop_step(table)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, data_dir, "documents")

@@ -150,7 +150,7 @@ def in_order(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"),
                         F.coalesce("doc_id", F.lit(-(1 << 63))).cast("double").alias("place"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
-    cuts = sorted(set(keyed.approxQuantile("place", [k / n for k in range(1, n)], 0.2 / n)))
+    cuts = sorted(set(keyed.approxQuantile("place", [k / n for k in range(1, n)], 0.2 / n))) or [0.0]
     dealt = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place", outputCol="bucket").transform(keyed)
     firsts = {r.bucket: r.key for r in dealt.groupBy("bucket").agg(F.max("key").alias("key")).collect()}
     order = sorted(firsts, reverse=True)
@@ -161,7 +161,7 @@ def in_order(docs: DataFrame) -> DataFrame:
                      F.struct(F.col("follows").alias("bucket"), F.lit(True).alias("extra")))
     return (dealt.join(follows, "key", "left").withColumn("copy", F.explode(copies)).where("copy.bucket IS NOT NULL")
                  .select("copy.bucket", "copy.extra", "key", "doc_id", "text")
-                 .repartition("bucket")
+                 .repartitionByRange(n, "bucket")
                  .sortWithinPartitions("bucket", "extra", F.desc("key"), F.xxhash64("text")).drop("key"))
 
 

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import common, decontamination, lines, packing, personal, repeats, similar
+from quarry.llm import common, decontamination, fingerprints, lines, packing, personal, repeats, similar
 
 DOCS = "doc_id bigint, text string"
 
@@ -111,7 +111,6 @@ def test_packing_is_a_round_trip(spark):
     alphabet = [" ", "  ", "\n", "'s", "'", "t", "a", "Z", "é", "1", "²", "!", "漢", "😀", "ll", "<|endoftext|>"]
     docs = [(i, "".join(pick.choice(alphabet) for _ in range(pick.randint(0, 90)))) for i in range(200)] + [(900, None), (None, "x")]
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(spark.createDataFrame(docs, DOCS), packing.default_tokenizer(), size=32, keep_ids=True).collect()
     texts: dict = {}
     for p in sorted(pieces, key=lambda p: p.piece):
@@ -197,6 +196,7 @@ def test_lines_keep_one_of_each_group(spark):
 
 @pytest.mark.parametrize("function", [
     lambda d: similar.similar_documents(d), lambda d: repeats.remove_repeats(d), lambda d: lines.deduplicate_lines(d),
-    lambda d: packing.pack(d, packing.default_tokenizer()), lambda d: personal.find_personal_data(d)])
+    lambda d: packing.pack(d, packing.default_tokenizer()), lambda d: personal.find_personal_data(d),
+    lambda d: fingerprints.compare_edited(d, fingerprints.lexicon(*fingerprints.document_frequencies(d)))])
 def test_empty_table_gives_no_rows(spark, function):
     assert function(spark.createDataFrame([], DOCS)).count() == 0
