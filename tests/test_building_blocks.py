@@ -77,7 +77,9 @@ def test_profiles(spark):
     assert "shippingAddress" in js.merged_schema
     assert profiles.fn_math(spark, d).where("fare_share is null").count() == \
         spark.read.parquet(f"{d}/taxi_trips.parquet").where("total_amount = 0").count()
-    assert profiles.fn_string(spark, d).where("line_length <> 409").count() >= 0
+    cut_short = "file_name LIKE '%.txt' AND length(line) <> 409"
+    assert profiles.fn_string(spark, d).where("line_length <> 409").count() == \
+        spark.read.parquet(f"{d}/order_file_lines.parquet").where(cut_short).count()
     assert profiles.fn_nested(spark, d).count() > 0
 
 

@@ -98,8 +98,9 @@ def test_order_stream_replay_and_restart(spark, scratch_dir):
     from quarry.plans.order_json import line_items_from_json, orders_from_json
     docs = spark.read.parquet(src)
     wh.write_stream_batch(orders_from_json(docs), line_items_from_json(docs), "order_stream", 0)
+    replayed = wh.streamed("orders").count(), wh.streamed("line_items").count()
     wh.write_stream_batch(orders_from_json(docs), line_items_from_json(docs), "order_stream", 0)
-    assert wh.streamed("orders").count() >= orders_from_json(docs).count()
+    assert (wh.streamed("orders").count(), wh.streamed("line_items").count()) == replayed
     assert batch_rows + orders_from_json(docs).count() == once
 
 
