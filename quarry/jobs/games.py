@@ -80,3 +80,11 @@ def unmatched_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.weekly_purchase_revenue(_bronze(spark, data_dir))
+
+
+def device_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.device_cohort_retention(_bronze(spark, data_dir))
+
+
+def game_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.game_sessions(_bronze(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
 from quarry.operators import quality as q
-from quarry.plans import calendar
+from quarry.plans import baskets, calendar
 from quarry.plans import orders as plan
 from quarry.plans.order_json import line_items_from_json, orders_from_json, stream_arrivals
 from quarry.session import job_folder, stored_step
@@ -155,6 +155,16 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.daily_sales(wh.table("orders"), wh.table("line_items"), _calendar(wh))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(load_warehouse(spark, data_dir).table("line_items"))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five offers per customer."""
+    wh = load_warehouse(spark, data_dir)
+    return baskets.recommend_products(wh.table("orders"), wh.table("line_items"))
+
+
 # ---- quality checks on the raw rows ----------------------------------------
 def check_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored raw table against its expected schema; no rows when it matches."""
@@ -220,6 +230,21 @@ def order_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def compact_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that batch loads and micro-batches left in the orders and line_items tables.
+
+    Per table: rows read back afterwards, and the files that held them before and hold them now. A second run changes nothing."""
+    wh = load_warehouse(spark, data_dir)
+    report = []
+    for table in ("orders", "line_items"):
+        before = wh.data_files(table).count()
+        merged = wh.merge_files(table)
+        report.append((table, wh.table(table).count(), before, wh.data_files(table).count() if merged else before))
+        wh.remove_replaced(table)
+    wh.register()
+    return spark.createDataFrame(report, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def stream_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the order stream appended to the orders table."""
     return load_warehouse(spark, data_dir).streamed("orders")
@@ -264,7 +289,7 @@ def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for t in ("sales_reps", "orders", "line_items", "products", "product_line_items"):
         for c in spark.catalog.listColumns(f"{wh.database}.{t}"):
-            if c.name == "load_id":
+            if c.name in ("load_id", "origin"):
                 continue
             rows.append((t, c.name, c.dataType.lower(), bool(c.isPartition)))
     return spark.createDataFrame(

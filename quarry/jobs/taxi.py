@@ -76,3 +76,11 @@ def vendor_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.trip_anomalies(_trips(spark, data_dir))
+
+
+def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.zone_hourly_balance(_trips(spark, data_dir))
+
+
+def route_fare_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.route_fare_guide(_trips(spark, data_dir))

@@ -5,10 +5,11 @@ Transforms are shared by the streaming layers and their batch equivalents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import iso_week, iso_week_year
+from quarry.operators.relational import surrogate_id
 
 # Declared schema of the game event stream.
 GAME_EVENT_SCHEMA = (
@@ -79,3 +80,27 @@ def weekly_purchase_revenue(bronze: DataFrame, purchase: str = "purchase") -> Da
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.sum("eventParams.amount").alias("revenue"),
                  F.count_distinct("eventParams.device_id").alias("payers")))
+
+
+def device_cohort_retention(bronze: DataFrame) -> DataFrame:
+    """Of the devices first seen in a week, how many are active again in each later week."""
+    active = bronze.select(F.col("eventParams.device_id").alias("device_id"), F.to_date(F.date_trunc("week", "eventDate")).alias("week"))
+    weeks = active.where(F.col("device_id").isNotNull()).distinct()
+    first = F.min("week").over(Window.partitionBy("device_id"))
+    counts = (weeks.withColumn("cohort_week", first)
+                   .groupBy("cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+                   .agg(F.count(F.lit(1)).alias("devices")))
+    # All devices of a cohort are active in its first week.
+    return counts.withColumn("share", F.col("devices") / F.max("devices").over(Window.partitionBy("cohort_week")))
+
+
+def game_sessions(bronze: DataFrame, pause: str = "30 minutes", purchase: str = "purchase") -> DataFrame:
+    """Play sessions per device: a session goes on as long as no pause is longer than ``pause``."""
+    time = F.col("eventParams.client_event_time")
+    events = bronze.select(F.col("eventParams.device_id").alias("device_id"), time.alias("time"),
+                           F.when(F.col("eventName") == purchase, F.col("eventParams.amount")).alias("spent"))
+    # Windows that touch are merged, so an event just at the end of the pause still belongs to the session.
+    sessions = (events.where(F.col("device_id").isNotNull()).groupBy("device_id", F.session_window("time", pause))
+                      .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.count(F.lit(1)).alias("events"), F.sum("spent").alias("revenue")))
+    return surrogate_id(sessions, ["device_id", "started"], "session_id").select(
+        "session_id", "device_id", "started", "ended", "events", "revenue")

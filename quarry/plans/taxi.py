@@ -121,6 +121,43 @@ def zone_hourly_demand(trips: DataFrame) -> DataFrame:
                  F.avg("trip_distance").alias("avg_distance")))
 
 
+def zone_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Trips that leave and reach each zone per hour, and the balance since midnight.
+
+    One pass counts both ends of a trip; the running sum then sees at most 24 rows per zone and day."""
+    def end(zone: str, time: str, leaves: int) -> F.Column:
+        return F.struct(F.col(zone).cast("int").alias("zone"), F.date_trunc("hour", time).alias("hour"), F.lit(leaves).alias("leaves"))
+
+    ends = trips.select(F.inline(F.array(end("PULocationID", "tpep_pickup_datetime", 1), end("DOLocationID", "tpep_dropoff_datetime", 0))))
+    hourly = (ends.groupBy("zone", "hour").agg(F.count_if(F.col("leaves") == 1).alias("departures"), F.count_if(F.col("leaves") == 0).alias("arrivals"))
+                  .withColumn("balance", F.col("arrivals") - F.col("departures")))
+    since_midnight = Window.partitionBy("zone", F.to_date("hour")).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("day_balance", F.sum("balance").over(since_midnight))
+
+
+def route_fare_guide(trips: DataFrame) -> DataFrame:
+    """Low, usual and high total and the usual minutes per route, all of them values of actual trips.
+
+    Refunds, free rides and trips that end before they begin don't count. Trips are first counted per value, so a
+    route with very many of them comes down to its distinct amounts and durations before these are ranked."""
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    paid = trips.where((F.col("total_amount") > 0) & ~F.isnan("total_amount") & (dropoff > pickup))
+    minutes = (F.unix_micros(dropoff) - F.unix_micros(pickup)) / 60e6
+    route = ["PULocationID", "DOLocationID"]
+    values = paid.select(*route, F.explode(F.create_map(F.lit("total"), F.col("total_amount"), F.lit("minutes"), minutes)).alias("kind", "value"))
+    by_value = Window.partitionBy(*route, "kind").orderBy("value")
+    ranked = (values.groupBy(*route, "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+                    .withColumn("up_to", F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
+                    .withColumn("trips", F.sum("n").over(Window.partitionBy(*route, "kind"))))
+
+    def reached(kind: str, percent: int) -> F.Column:
+        return F.min(F.when((F.col("kind") == kind) & (100 * F.col("up_to") >= percent * F.col("trips")), F.col("value")))
+
+    return ranked.groupBy(*route).agg(
+        F.max("trips").alias("trips"), reached("total", 10).alias("total_low"), reached("total", 50).alias("total_median"),
+        reached("total", 90).alias("total_high"), reached("minutes", 50).alias("minutes_median"))
+
+
 def trip_anomalies(trips: DataFrame, period_start: str = "2021-01-01",
                    period_end: str = "2021-02-01") -> DataFrame:
     """Per vendor (NULL its own group) and pickup date: trips, and how many

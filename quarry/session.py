@@ -89,7 +89,7 @@ def drop_step(stored: DataFrame) -> None:
 
 # Bumped whenever a job's stored layout changes, so a new layout never
 # resumes from checkpoints written for an older one.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -45,6 +45,18 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file whose name says that something is done."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, True).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def overwrite_dataset(df: DataFrame, path: str, fmt: str = "parquet",
                       partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
@@ -94,15 +106,21 @@ class VersionedTable:
         overwrite_dataset(df, folder)
         self._written = [f for f in self._written if f != folder] + [folder]
         while len(self._written) > 2:
-            fs, hpath = _file_system(self.spark, self._written.pop(0))
-            fs.delete(hpath, True)
+            remove_folder(self.spark, self._written.pop(0))
 
-    def read(self) -> DataFrame:
-        """The newest complete version."""
+    def newest(self) -> int | None:
+        """The number of the newest complete version; None before the first."""
         for name in reversed(folder_names(self.spark, self.path)):
             if is_complete(self.spark, f"{self.path}/{name}"):
-                return self.spark.read.parquet(f"{self.path}/{name}")
-        raise FileNotFoundError(f"no complete version below {self.path}")
+                return int(name[1:])
+        return None
+
+    def read(self) -> DataFrame:
+        """The newest complete version."""
+        version = self.newest()
+        if version is None:
+            raise FileNotFoundError(f"no complete version below {self.path}")
+        return self.spark.read.parquet(f"{self.path}/v{version:012d}")
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str],
