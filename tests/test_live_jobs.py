@@ -123,6 +123,26 @@ def test_live_demand_counts_every_document_once(spark, scratch_dir):
     assert sorted((tuple(r) for r in product_demand(demand_terms(table)).collect()), key=str) == first
 
 
+def test_small_files_do_not_pay_for_the_partitions_of_large_jobs(spark, scratch_dir):
+    (Path(scratch_dir) / "landing").mkdir()
+    (Path(scratch_dir) / "landing" / "a.json").write_text(order("o1", ("p", 2, 1.5)))
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "12")
+    try:
+        query = start_product_demand(spark, f"{scratch_dir}/landing", f"{scratch_dir}/demand", f"{scratch_dir}/ck", most_partitions=3)
+        assert spark.conf.get(key) == "12"
+        drain(query)
+    finally:
+        spark.conf.set(key, before)
+    for state in (Path(scratch_dir) / "ck" / "state").glob("[0-9]*"):
+        parts = list(state.glob("[0-9]*"))
+        assert len(parts) == 3
+        # Each micro-batch stores its changes, not the whole state.
+        assert all(list(part.glob("*.changelog")) for part in parts)
+    assert [tuple(r) for r in VersionedTable(spark, f"{scratch_dir}/demand").read().select("product_id", "units").collect()] == [("p", 2)]
+
+
 def test_readers_never_see_an_unfinished_version(spark, scratch_dir):
     table = VersionedTable(spark, f"{scratch_dir}/t")
     for version in range(4):
