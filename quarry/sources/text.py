@@ -5,6 +5,11 @@ Each reader returns a DataFrame; nothing is read on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,15 +23,49 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join lines that a quoted cell with line breaks has cut apart, from (folder, block, id, value, first).
+def _counted(lines: DataFrame) -> DataFrame:
+    """Number the lines of each block of a file in the order in which they are read, and count quotes on the way.
+
+    ``odd`` tells whether a line has an odd number of quotes, ``before`` whether the lines before it in its block have.
+    ``begun_0`` and ``begun_1`` count the lines so far whose ``before`` is 0 and 1. Lines stay in the task that reads them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carried = None, np.zeros(4, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            file, block, value = batch.columns
+            new = np.ones(batch.num_rows, bool)
+            new[1:] = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1])).to_numpy(zero_copy_only=False)
+            new[0] = (file[0].as_py(), block[0].as_py()) != last
+            begins = np.maximum.accumulate(np.where(new, np.arange(batch.num_rows), 0))
+            continued = np.cumsum(new) == 0
+
+            def running(counts: np.ndarray, k: int) -> np.ndarray:
+                sums = np.cumsum(counts)
+                found = sums - (sums - counts)[begins] + continued * carried[k]
+                carried[k] = found[-1]
+                return found
+
+            odd = pc.count_substring(value, '"').to_numpy(zero_copy_only=False).astype(np.int64) % 2
+            place = running(np.ones(batch.num_rows, np.int64), 0) - 1
+            before = (running(odd, 1) - odd) % 2
+            first = (place == 0) & (block.to_numpy(zero_copy_only=False) == 0)
+            last = file[-1].as_py(), block[-1].as_py()
+            found = [place, first, odd, before, running(1 - before, 2), running(before, 3)]
+            yield pa.RecordBatch.from_arrays([file, block, value, *map(pa.array, found)],
+                                             names=["file", "block", "value", "id", "first", "odd", "before", "begun_0", "begun_1"])
+
+    return lines.mapInArrow(count, "file string, block bigint, value string, id bigint, first boolean, odd bigint, before bigint, "
+                                   "begun_0 bigint, begun_1 bigint")
+
+
+def _whole_records(counted: DataFrame) -> DataFrame:
+    """Join lines that a quoted cell with line breaks has cut apart, from the rows of ``_counted``.
 
     Whether a line begins inside a cell follows from the number of quotes before it in its file.
     Quotes are counted within each block of a file, as the reader cut it, and the blocks' sums are added up, so
     one file is read by as many tasks as it has blocks. Only cells that span lines are shuffled."""
-    within = Window.partitionBy("file", "block").orderBy("id")
-    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
-    counted = stored_step(lines.withColumn("odd", odd).withColumn("before", (F.sum("odd").over(within) - F.col("odd")) % 2))
     # Lines that begin a record if the block begins outside a cell, and if it begins inside one.
     blocks = counted.groupBy("file", "block").agg(F.sum("odd").alias("quotes"), F.count_if(F.col("before") == 0).alias("starts_0"),
                                                   F.count_if(F.col("before") == 1).alias("starts_1"))
@@ -34,10 +73,10 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     blocks = blocks.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
     blocks = blocks.withColumn("starts", F.when(F.col("inside") == 0, F.col("starts_0")).otherwise(F.col("starts_1")))
     blocks = blocks.select("file", "block", "inside", "starts", F.last(F.when(F.col("starts") > 0, F.col("block")), True).over(earlier).alias("owner"))
-    placed = counted.join(blocks, ["file", "block"]).withColumn("begins", F.col("before") == F.col("inside"))
+    placed = counted.join(F.broadcast(blocks), ["file", "block"]).withColumn("begins", F.col("before") == F.col("inside"))
     single = placed.where(F.col("begins") & (F.col("odd") == 0)).select("file", "first", "value")
     # A record is known by its block and the records that begin after it there; a block's first lines may belong to an earlier block's last.
-    after = F.col("starts") - F.sum(F.col("begins").cast("int")).over(within)
+    after = F.col("starts") - F.when(F.col("inside") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))
     pieces = (placed.withColumn("after", after).where(~(F.col("begins") & (F.col("odd") == 0)))
                     .withColumn("carried", F.col("after") == F.col("starts"))
                     .withColumn("home", F.when(F.col("carried"), F.col("owner")).otherwise(F.col("block")))
@@ -52,11 +91,8 @@ def read_records(spark: SparkSession, path: str, sep: str = ",", header: bool =
 
     A cell in double quotes may hold separators, line breaks and doubled quotes, and is never NULL; an empty cell
     without quotes is. Without ``quoted``, quotes are ordinary characters and every line is a record."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"), "value")
-    in_block = Window.partitionBy("file", "block").orderBy("id")
-    lines = lines.withColumn("first", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
+    lines = _counted(spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"))
     records = _whole_records(lines) if quoted else lines
     record = F.regexp_replace("value", "\r$", "")
     cells = split_quoted_cells(record, sep) if quoted else F.transform(split_delimited(record, sep), lambda c: F.when(c != "", c))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs import landing, orders
 from quarry.sources.tables import INPUT_SCHEMAS
-from quarry.sources.text import read_csv, read_json, write_csv
+from quarry.sources.text import read_csv, read_json, read_records, write_csv
 from tests.conftest import data_dir
 
 
@@ -83,3 +83,16 @@ def test_profile_counts(spark):
         want = records.agg(F.count("*"), F.count_if(F.col(column).isNull()), F.count_distinct(column)).first()
         assert found["customer_records", column] == (kind, *want)
     assert len({t for t, _ in found}) == 8
+
+
+def test_lines_are_loaded_where_they_are_read(spark, scratch_dir):
+    write_csv(spark.range(50).selectExpr("id", "if(id % 9 = 0, 'two\\nlines', 'one') AS t").repartition(3), f"{scratch_dir}/csv")
+
+    def plan(quoted):
+        return read_records(spark, f"{scratch_dir}/csv", quoted=quoted)._jdf.queryExecution().executedPlan().toString()
+
+    assert "Exchange" not in plan(False)
+    # Cells that span lines are put together by a shuffle; nothing else is.
+    assert "SortMergeJoin" not in plan(True)
+    rows = read_csv(spark, f"{scratch_dir}/csv", schema="id bigint, t string")
+    assert sorted(map(tuple, rows.collect())) == [(k, "two\nlines" if k % 9 == 0 else "one") for k in range(50)]
