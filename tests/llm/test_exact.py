@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,36 @@ def test_lines_that_differ_in_one_word_are_found(spark):
     assert found == 600
 
 
+def test_lines_that_only_quote_a_passage_are_not_compared(spark):
+    """Lines of random words around the same passage, made up for the test."""
+    pick = random.Random(6)
+    text = lambda n: " ".join("".join(pick.choice("bcdefghijklm") for _ in range(6)) for _ in range(n))
+    passage = text(30)
+    docs = [(k, f"{text(2 * k + 1)} {passage} {text(81 - 2 * k)}") for k in range(40)]
+    members = lines._shared_keys(common.keyed(spark.createDataFrame(docs, DOCS)), 0.9)
+    assert members.select("line").distinct().count() == 40
+    alone = spark.createDataFrame([], "line bigint, label bigint")
+    # Only lines whose passage stands within 54 characters of the other's can be 0.9 alike.
+    assert 0 < lines._pairs_apart(members, alone, 0.9).count() < 40 * 4
+
+
+def test_judging_long_lines_agrees_with_counted_edits():
+    """Copies with more and more wrong letters, made up for the test."""
+    pick, one, other = random.Random(1), [], []
+    for k in range(120):
+        line = [pick.choice("abcdeé ") for _ in range(pick.randint(380, 460))]
+        copy = list(line)
+        for _ in range(int(len(line) * pick.choice([0, 0.01, 0.04, 0.1, 0.12, 0.2, 0.5]))):
+            at = pick.randrange(len(copy))
+            copy[at:at + 1] = pick.choice(["", "q", copy[at] + "z"])
+        one.append("".join(line))
+        other.append("".join(copy[200:] + copy[:200] if k % 10 == 0 else copy))
+    alike = [10 * edits(a, b) <= max(len(a), len(b)) for a, b in zip(one, other)]
+    possible, sure = lines._judged(pa.array(one), pa.array(other), 0.9)
+    assert all(p or not a for a, p in zip(alike, possible)) and all(a or not s for a, s in zip(alike, sure))
+    assert sure.sum() > 20 and (~possible).sum() > 5
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = "the quick brown fox jumps over the lazy dog while many other animals of the forest look on and wonder why"
     docs = [(1, f"Title\n{line}\n\nbye"), (2, f"{line.upper()}!\nother text"), (4, None), (5, ""), (6, "bye.\nBye\nhello")]
