@@ -201,6 +201,33 @@ def test_lines_that_only_quote_a_passage_are_not_compared(spark):
     assert 0 < lines._pairs_apart(members, alone, 0.9).count() < 40 * 4
 
 
+def test_lines_with_little_in_common_are_not_compared(spark):
+    """Lines of random words with the same passage at the same place, made up for the test."""
+    pick = random.Random(7)
+    text = lambda n: " ".join("".join(pick.choice("bcdefghijklm") for _ in range(6)) for _ in range(n))
+    passage = text(14)
+    keyed = common.keyed(spark.createDataFrame([(k, f"{text(20)} {passage} {text(20)}") for k in range(40)], DOCS))
+    members = lines._shared_keys(keyed, 0.9)
+    sketches = lines._sketches(lines._texts(keyed, members.select("line").distinct()))
+    alone = spark.createDataFrame([], "line bigint, label bigint")
+    assert sketches.count() == 40 and lines._pairs_apart(members, alone, 0.9, sketches).count() == 0
+
+
+def test_sketches_keep_lines_with_as_many_edits_as_allowed(spark):
+    """Lines of random or repeated words and copies with wrong letters all over, made up for the test."""
+    pick, texts = random.Random(2), []
+    for k in range(600):
+        words = ["".join(pick.choice("abcdefghiéß") for _ in range(pick.randint(2, 9))) for _ in range([4, 12, 30, 80, 250, 900][k % 6])]
+        line = " ".join(words if k % 4 else words[:9] * (len(words) // 9 + 1))
+        copy = list(line)
+        for at in pick.sample(range(len(line)), len(line) // 10):
+            copy[at] = pick.choice("xyzü")
+        texts += [(2 * k, line), (2 * k + 1, "".join(copy))]
+    sketches = lines._sketches(spark.createDataFrame(texts, "line bigint, norm string"))
+    pairs = spark.createDataFrame([(2 * k, 2 * k + 1) for k in range(600)], "a bigint, b bigint")
+    assert lines._likely(pairs, sketches, 0.9).count() == 600
+
+
 def test_judging_long_lines_agrees_with_counted_edits():
     """Copies with more and more wrong letters, made up for the test."""
     pick, one, other = random.Random(1), [], []
