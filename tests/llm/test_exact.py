@@ -252,6 +252,13 @@ def test_lines_keep_one_of_each_group(spark):
     assert found == {1: (docs[0][1], 0), 2: ("other text", 1), 4: ("", 0), 5: ("", 0), 6: ("hello", 2)}
 
 
+def test_larger_bitmaps_mark_fewer_foreign_keys(spark):
+    rows, keys = spark.range(40000), spark.range(20000)
+    maybe = [common.marked(rows, keys, ("id",), bits).where("maybe") for bits in (16, 26)]
+    assert [m.where("id < 20000").count() for m in maybe] == [20000, 20000]
+    assert maybe[1].count() < 20100 < maybe[0].count()
+
+
 @pytest.mark.parametrize("function", [
     lambda d: similar.similar_documents(d), lambda d: repeats.remove_repeats(d), lambda d: lines.deduplicate_lines(d),
     lambda d: packing.pack(d, packing.default_tokenizer()), lambda d: personal.find_personal_data(d),
